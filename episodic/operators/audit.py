@@ -169,3 +169,29 @@ SELECT g.role, g.defect, CAST(COALESCE(CASE g.defect WHEN 'empty' THEN c.empty W
        WHEN 'repeat' THEN c.repeat ELSE c.unresolved END, 0) AS BIGINT) AS item_count
 FROM grid g LEFT JOIN counts c ON c.role = g.role
 """
+
+
+def quarantine_ratings(title_ratings: DataFrame, clean_location: str, quarantine_location: str) -> DataFrame:
+    """Split the ratings dump into clean rows and a quarantine of rule breakers.
+
+    Both tables are written (with the flags kept, so a quarantined row says
+    why); the returned rows are read back from the two tables together.
+    """
+    from episodic.sources.stages import write_complete
+
+    flagged = flag_ratings(title_ratings)
+    bad = F.col("bad_rating") | F.col("bad_votes")
+    write_complete(flagged.where(~bad), clean_location)
+    write_complete(flagged.where(bad), quarantine_location)
+    spark = title_ratings.sparkSession
+    return spark.read.parquet(clean_location).unionByName(spark.read.parquet(quarantine_location))
+
+
+UNRATED_EPISODES_SQL = """
+WITH series AS (SELECT tconst AS series_id FROM title_basics WHERE tconst IN (SELECT parentTconst FROM title_episode)),
+ids AS (SELECT DISTINCT parentTconst AS series_id, tconst AS episode_id FROM title_episode
+        WHERE parentTconst IN (SELECT series_id FROM series))
+SELECT series_id, COUNT(*) AS episodes,
+       COUNT(*) FILTER (WHERE episode_id NOT IN (SELECT tconst FROM title_ratings)) AS unrated
+FROM ids GROUP BY series_id
+"""

@@ -138,3 +138,17 @@ SELECT name, COUNT(DISTINCT person_id) AS person_count, list_sort(list(DISTINCT
 FROM people WHERE name IS NOT NULL
 GROUP BY name HAVING COUNT(DISTINCT person_id) >= 2
 """
+
+# Components by recursive label propagation over the (person, episode) graph.
+COLLABORATION_COMPONENTS_SQL = STAGES_CTE + """,
+credits AS (SELECT DISTINCT episode_id, person_id FROM (SELECT * FROM directors UNION ALL SELECT * FROM writers)
+            WHERE person_id <> ''),
+links AS (SELECT DISTINCT a.person_id AS src, b.person_id AS dst
+          FROM credits a JOIN credits b ON a.episode_id = b.episode_id),
+reach AS (SELECT * FROM (
+  WITH RECURSIVE walk(src, dst) AS (
+    SELECT src, dst FROM links
+    UNION SELECT w.src, l.dst FROM walk w JOIN links l ON l.src = w.dst)
+  SELECT src, min(dst) AS component_id FROM walk GROUP BY src))
+SELECT src AS person_id, component_id, COUNT(*) OVER (PARTITION BY component_id) AS component_size FROM reach
+"""

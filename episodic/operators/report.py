@@ -51,3 +51,57 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for c in counted[1:]:
         result = result.unionByName(c)
     return result
+
+
+def _findings_sql() -> str:
+    from episodic.operators import analysis as a, people as p
+
+    def part(sql: str, section: str, label: str | None, metrics: list[str]) -> str:
+        label_sql = f"CAST({label} AS VARCHAR)" if label else "CAST(NULL AS VARCHAR)"
+        return " UNION ALL ".join(
+            f"SELECT series_id, '{section}' AS section, {label_sql} AS label, '{m}' AS metric, "
+            f"CAST({m} AS DOUBLE) AS value FROM ({sql})" for m in metrics)
+
+    pieces = [
+        part(a.EARLY_LATE_FIXED_SQL, "early_late_fixed", "part_of_season", ["avg_rating", "episode_count"]),
+        part(a.EARLY_LATE_MIDPOINT_SQL, "early_late_midpoint", "part_of_season", ["avg_rating", "episode_count"]),
+        part(a.LOWEST_VOTE_EPISODES_SQL, "lowest_vote_episodes", "episode_id", ["rating", "votes"]),
+        part(a.SEASON_AVERAGES_SQL, "season_averages", "season", ["avg_rating", "episode_count"]),
+        part(a.SEASON_VOLATILITY_SQL, "season_volatility", "season", ["rating_stddev", "episode_count"]),
+        part(a.VOTES_RATING_CORRELATION_SQL, "votes_rating_correlation", None, ["r"]),
+        part(a.PREMIERE_VS_FINALE_SQL, "premiere_vs_finale", "episode_type", ["avg_rating", "episode_count"]),
+        part(a.SEASON_RATING_OUTLIERS_SQL, "season_rating_outliers", "episode_id", ["rating", "z_score"]),
+        part(a.OVERALL_TREND_SQL, "overall_trend", None, ["r"]),
+        part(a.VOTES_PER_SEASON_SQL, "votes_per_season", "season", ["avg_votes", "episode_count"]),
+        part(p.DIRECTOR_RATINGS_SQL, "director_ratings", "name", ["episode_count", "avg_rating"]),
+        part(p.WRITER_RATINGS_SQL, "writer_ratings", "name", ["episode_count", "avg_rating"]),
+    ]
+    return " UNION ALL ".join(pieces)
+
+
+FINDINGS_SQL = _findings_sql()
+
+def _row_counts_sql() -> str:
+    from episodic.operators.extract import STAGES_CTE
+
+    names = ["series", "episodes", "ratings", "facts", "directors", "writers", "people"]
+    return STAGES_CTE + " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, COUNT(*) AS row_count FROM {n}" for n in names)
+
+
+TABLE_ROW_COUNTS_SQL = _row_counts_sql()
+
+
+def _stage_counts_sql(names: list[str]) -> str:
+    from episodic.operators.extract import STAGES_CTE
+
+    rolling = "rolling AS (SELECT * FROM facts)"
+    return STAGES_CTE.replace("people AS (", rolling + ",\npeople AS (", 1) + " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, COUNT(*) AS row_count FROM {n}" for n in names)
+
+
+STAGE_COUNTS_SQL = {
+    "extract_titles": _stage_counts_sql(["series", "episodes", "ratings"]),
+    "extract_credits": _stage_counts_sql(["directors", "writers", "people"]),
+    "transform_stage": _stage_counts_sql(["facts", "rolling"]),
+}

@@ -10,9 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.operators import analysis, audit, facts as facts_ops, people as people_ops, quality, report
+from episodic.operators import analysis, approx, audit, components, facts as facts_ops, people as people_ops, quality, report
+from episodic.plans import catalogue
 from episodic.plans.stages import Stages, derive_stages
+from episodic.session import scratch_location
+from episodic.sources import stages as stages_io
+from episodic.sources.stages import StageStore, materialize
 from episodic.sources.tables import Dumps, load_dumps
+from episodic.streaming import jobs as streams
 
 
 def _stages(spark: SparkSession, folder: str) -> tuple[Dumps, Stages]:
@@ -252,3 +257,109 @@ def unrated_episodes(spark: SparkSession, folder: str) -> DataFrame:
 def credit_list_hygiene(spark: SparkSession, folder: str) -> DataFrame:
     d = load_dumps(spark, folder)
     return audit.credit_list_hygiene(d.title_crew, d.name_basics)
+
+
+def rating_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag every rating line, writing clean and quarantined tables to a scratch location."""
+    root = scratch_location(spark, "quarantine")
+    return audit.quarantine_ratings(load_dumps(spark, folder).title_ratings, f"{root}/clean", f"{root}/quarantine")
+
+
+# Stored stages and exports (written under the session's checkpoint folder).
+
+def materialize_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the facts stage once and return the stored rows."""
+    location = scratch_location(spark, "facts-stage")
+    return materialize(_stages(spark, folder)[1].facts, location)
+
+
+def export_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the facts to a path with missing parents and read them back."""
+    path = scratch_location(spark, "export") + "/nested/exports/facts.parquet"
+    return stages_io.export_parquet(_stages(spark, folder)[1].facts, path)
+
+
+def export_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Export facts and rolling under a fresh folder; report name, path and rows."""
+    facts = _stages(spark, folder)[1].facts
+    return stages_io.export_all({"facts": facts, "rolling": facts_ops.rolling_rating(facts)},
+                                scratch_location(spark, "exports"))
+
+
+def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back the rolling table from its Parquet export."""
+    path = scratch_location(spark, "exports") + "/rolling.parquet"
+    stages_io.export_parquet(facts_ops.rolling_rating(_stages(spark, folder)[1].facts), path)
+    return stages_io.read_parquet(spark, path)
+
+
+def extract_titles(spark: SparkSession, folder: str) -> DataFrame:
+    store = StageStore(spark, scratch_location(spark, "stages"))
+    return catalogue.extract_titles(load_dumps(spark, folder), store)
+
+
+def extract_credits(spark: SparkSession, folder: str) -> DataFrame:
+    dumps = load_dumps(spark, folder)
+    store = StageStore(spark, scratch_location(spark, "stages"))
+    catalogue.extract_titles(dumps, store)
+    return catalogue.extract_credits(dumps, store)
+
+
+def transform_stage(spark: SparkSession, folder: str) -> DataFrame:
+    dumps = load_dumps(spark, folder)
+    store = StageStore(spark, scratch_location(spark, "stages"))
+    catalogue.extract_titles(dumps, store)
+    return catalogue.transform_stage(store)
+
+
+def catalogue_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole build; return the five check rows (a failed gate is reported, not raised)."""
+    root = scratch_location(spark, "catalogue")
+    run = catalogue.build_catalogue(load_dumps(spark, folder), f"{root}/stages", f"{root}/out",
+                                    raise_on_failure=False)
+    return catalogue.checks_frame(run)
+
+
+# Streaming: the folder is the landing zone; each dump file is a delivery.
+
+def stream_episode_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the episode links of the folder as a stream; return the episodes table."""
+    root = scratch_location(spark, "stream-ingest")
+    links = streams.read_deliveries(spark, folder, streams.EPISODE_LINK_SCHEMA, "title_episode.parquet")
+    streams.ingest_episode_links(links, load_dumps(spark, folder).title_basics, f"{root}/episodes",
+                                 f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/episodes")
+
+
+def stream_season_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Season means kept current while the folder's rating lines stream in."""
+    root = scratch_location(spark, "stream-seasons")
+    lines = streams.read_deliveries(spark, folder, streams.RATING_LINE_SCHEMA, "title_ratings.parquet")
+    streams.keep_season_averages(lines, _stages(spark, folder)[1].episodes, f"{root}/season_averages",
+                                 f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/season_averages")
+
+
+def stream_low_vote_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Low-vote warnings emitted while the folder's rating lines stream in."""
+    root = scratch_location(spark, "stream-warnings")
+    lines = streams.read_deliveries(spark, folder, streams.RATING_LINE_SCHEMA, "title_ratings.parquet")
+    streams.emit_low_vote_warnings(lines, _stages(spark, folder)[1].episodes, f"{root}/warnings",
+                                   f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/warnings")
+
+
+# Approximate figures, networks and the rating model.
+
+def approx_credited_people(spark: SparkSession, folder: str) -> DataFrame:
+    s = _stages(spark, folder)[1]
+    return approx.approx_credited_people(s.directors, s.writers, s.episodes)
+
+
+def approx_season_median(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_season_median(_stages(spark, folder)[1].facts)
+
+
+def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    s = _stages(spark, folder)[1]
+    return components.collaboration_components(s.directors, s.writers)
