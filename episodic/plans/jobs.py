@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.operators import analysis, approx, audit, components, facts as facts_ops, people as people_ops, quality, report
+from episodic.operators import (analysis, approx, audit, components, facts as facts_ops, model,
+                                people as people_ops, quality, report)
 from episodic.plans import catalogue
 from episodic.plans.stages import Stages, derive_stages
 from episodic.session import scratch_location
@@ -363,3 +364,9 @@ def approx_season_median(spark: SparkSession, folder: str) -> DataFrame:
 def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     s = _stages(spark, folder)[1]
     return components.collaboration_components(s.directors, s.writers)
+
+
+def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on every usable rating and score the episodes that have none."""
+    s = _stages(spark, folder)[1]
+    return model.predict_unrated(s.episodes, s.facts, s.directors, s.writers, s.ratings)
