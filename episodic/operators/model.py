@@ -23,6 +23,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Pseudo-rows of the catalogue mean added to every series mean.
+SERIES_SHRINKAGE = 3.0
+
 FEATURES = ["series_prior", "season_no", "episode_no", "season_share", "log_votes", "director_prior",
             "writer_prior", "director_count", "writer_count"]
 
@@ -35,9 +38,14 @@ def valid_labels(facts: DataFrame) -> DataFrame:
         F.max("votes").alias("votes"))
 
 
-def _leave_one_out(total: str, count: str, own: F.Column, own_count: F.Column) -> F.Column:
-    return F.try_divide(F.col(total) - F.coalesce(own, F.lit(0.0)),
-                        (F.col(count) - F.coalesce(own_count, F.lit(0))).cast("double"))
+def _leave_one_out(total: str, count: str, own: F.Column, own_count: F.Column, prior: F.Column | None = None,
+                   weight: float = 0.0) -> F.Column:
+    """Mean of the other labelled rows, shrunk towards ``prior`` by ``weight`` pseudo-rows."""
+    rest_sum = F.coalesce(F.col(total), F.lit(0.0)) - F.coalesce(own, F.lit(0.0))
+    rest_n = (F.coalesce(F.col(count), F.lit(0)) - F.coalesce(own_count, F.lit(0))).cast("double")
+    if prior is None:
+        return F.try_divide(rest_sum, rest_n)
+    return F.try_divide(rest_sum + prior * F.lit(weight), rest_n + F.lit(weight))
 
 
 def _credit_prior(credits: DataFrame, labels: DataFrame, name: str) -> DataFrame:
@@ -62,19 +70,23 @@ def episode_features(episodes: DataFrame, facts: DataFrame, directors: DataFrame
                     .agg(F.avg(F.log1p(F.col("votes").cast("double"))).alias("_series_log_votes")))
     season_len = eps.groupBy("series_id", "season").agg(F.max("episode").alias("_season_len"))
     own = labels.select("episode_id", "label")
+    # The catalogue mean is one number, fetched as a scalar and used as a literal.
+    overall = labels.agg(F.avg("label")).first()[0]
     rows = (eps.join(own, "episode_id", "left")
+            .withColumn("_g", F.lit(overall if overall is not None else 5.5))
             .join(votes, "episode_id", "left")
             .join(series_sums, "series_id", "left")
             .join(series_votes, "series_id", "left")
             .join(season_len, ["series_id", "season"], "left")
             .join(_credit_prior(directors, labels, "director"), "episode_id", "left")
             .join(_credit_prior(writers, labels, "writer"), "episode_id", "left"))
-    series_prior = _leave_one_out("_ss", "_sn", F.col("label"), F.when(F.col("label").isNotNull(), F.lit(1)))
+    series_prior = _leave_one_out("_ss", "_sn", F.col("label"), F.when(F.col("label").isNotNull(), F.lit(1)),
+                                  prior=F.col("_g"), weight=SERIES_SHRINKAGE)
     log_votes = F.when(F.col("votes") > 0, F.log1p(F.col("votes").cast("double"))).otherwise(
         F.col("_series_log_votes"))
     return rows.select(
         "episode_id", "series_id", "season", "episode", "label",
-        F.coalesce(series_prior, F.lit(-1.0)).alias("series_prior"),
+        F.coalesce(series_prior, F.col("_g")).alias("series_prior"),
         F.coalesce(F.col("season").cast("double"), F.lit(-1.0)).alias("season_no"),
         F.coalesce(F.col("episode").cast("double"), F.lit(-1.0)).alias("episode_no"),
         F.coalesce(F.try_divide(F.col("episode").cast("double"), F.col("_season_len").cast("double")),
@@ -87,12 +99,14 @@ def episode_features(episodes: DataFrame, facts: DataFrame, directors: DataFrame
     )
 
 
-def fit_rating_model(training: DataFrame, max_iter: int = 40, max_depth: int = 5, seed: int = 7) -> PipelineModel:
-    """Fit the assembler and gradient-boosted trees on labelled feature rows."""
+def fit_rating_model(training: DataFrame, max_iter: int = 20, max_depth: int = 4, seed: int = 7) -> PipelineModel:
+    """Fit the assembler and gradient-boosted trees on the residual from the series prior."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                       seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(training.where(F.col("label").isNotNull()))
+    gbt = GBTRegressor(featuresCol="features", labelCol="residual", maxIter=max_iter, maxDepth=max_depth,
+                       stepSize=0.1, subsamplingRate=0.8, seed=seed)
+    labelled = training.where(F.col("label").isNotNull()).withColumn(
+        "residual", F.col("label") - F.col("series_prior"))
+    return Pipeline(stages=[assembler, gbt]).fit(labelled)
 
 
 @dataclass
@@ -104,8 +118,8 @@ class RatingModel:
         """Predicted ratings (clipped to 1..10) for feature rows."""
         scored = self.model.transform(rows)
         return scored.select("series_id", "episode_id", "season", "episode",
-                             F.greatest(F.lit(1.0), F.least(F.lit(10.0), F.col("prediction"))).alias(
-                                 "predicted_rating"))
+                             F.greatest(F.lit(1.0), F.least(F.lit(10.0), F.col("series_prior") + F.col("prediction")))
+                             .alias("predicted_rating"))
 
 
 def train_rating_model(episodes: DataFrame, facts: DataFrame, directors: DataFrame, writers: DataFrame,
