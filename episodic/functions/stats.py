@@ -61,3 +61,41 @@ def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
+
+
+# Ratings are summed as decimals with this type, which is exact and therefore
+# independent of summation order: equal means compare equal however the rows
+# were partitioned, and partial sums can be combined across levels.
+EXACT_SUM_TYPE = "decimal(20,6)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Exact sum of the non-NULL, non-NaN values (NULL if none), as a decimal."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(F.when(~F.isnan(c), c).cast(EXACT_SUM_TYPE))
+
+
+def has_nan(c: Column | str) -> Column:
+    """True if any value is NaN, NULL if all values are NULL."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.max(F.isnan(c))
+
+
+def mean_from_sums(total: Column, count: Column, nan_seen: Column) -> Column:
+    """Mean from an exact sum and a count; NaN if a NaN was seen, NULL if nothing was summed."""
+    return F.when(nan_seen, F.lit(float("nan"))).otherwise(F.try_divide(total.cast("double"), count.cast("double")))
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of the non-NULL values: NULL if none, NaN if any is NaN, else sum / count.
+
+    The sum is exact, so the result is the correctly rounded quotient whatever
+    the row order.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return mean_from_sums(exact_sum(c), F.count(F.when(~F.isnan(c), c)), has_nan(c))
+
+
+# The same mean in DuckDB SQL, over a column named by {c}.
+EXACT_MEAN_SQL = ("CASE WHEN bool_or(isnan({c})) THEN CAST('NaN' AS DOUBLE) "
+                  "ELSE CAST(SUM(CAST({c} AS DECIMAL(20,6))) AS DOUBLE) / COUNT({c}) END")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episodic.functions.stats import rows
+from episodic.functions.stats import EXACT_MEAN_SQL, exact_sum, has_nan, mean_from_sums, rows
 from episodic.operators.extract import STAGES_CTE
 
 
@@ -21,8 +21,9 @@ def facts_per_episode(facts: DataFrame) -> DataFrame:
     return facts.groupBy("episode_id").agg(
         F.first("series_id").alias("series_id"),
         rows().alias("_rows"),
-        F.sum("rating").alias("_sum"),
-        F.count("rating").alias("_rated"),
+        exact_sum("rating").alias("_sum"),
+        F.count(F.when(~F.isnan("rating"), F.col("rating"))).alias("_rated"),
+        has_nan("rating").alias("_nan"),
     )
 
 
@@ -30,11 +31,11 @@ def _credit_sums(credits: DataFrame, facts: DataFrame, keys: list[str]) -> DataF
     """Per ``keys`` (which include series_id and person_id): pairs, rating sum, rated pairs."""
     paired = credits.join(facts_per_episode(facts), "episode_id")
     return paired.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"),
-                                     F.sum("_rated").alias("_rated"))
+                                     F.sum("_rated").alias("_rated"), F.max("_nan").alias("_nan"))
 
 
-def _mean(sum_col: str = "_sum", count_col: str = "_rated"):
-    return F.try_divide(F.col(sum_col), F.col(count_col).cast("double"))
+def _mean():
+    return mean_from_sums(F.col("_sum"), F.col("_rated"), F.col("_nan"))
 
 
 def person_ratings(credits: DataFrame, facts: DataFrame, people: DataFrame, min_episodes: int = 3,
@@ -48,7 +49,8 @@ def person_ratings(credits: DataFrame, facts: DataFrame, people: DataFrame, min_
     sums = _credit_sums(credits, facts, ["series_id", "person_id"])
     named = sums.join(people.select("person_id", "name"), "person_id")
     grouped = named.groupBy("series_id", by).agg(
-        F.sum("_rows").alias("episode_count"), F.sum("_sum").alias("_sum"), F.sum("_rated").alias("_rated"))
+        F.sum("_rows").alias("episode_count"), F.sum("_sum").alias("_sum"), F.sum("_rated").alias("_rated"),
+        F.max("_nan").alias("_nan"))
     result = grouped.where(F.col("episode_count") >= F.lit(min_episodes)).select(
         "series_id", by, "episode_count", _mean().alias("avg_rating"))
     return result.orderBy(F.col("series_id").asc_nulls_last(), F.col("avg_rating").desc_nulls_last(),
@@ -74,7 +76,7 @@ def person_ratings_by_id(directors: DataFrame, writers: DataFrame, facts: DataFr
     sums = _credit_sums(credits, facts, ["role", "person_id", "series_id"])
     per_person = sums.groupBy("role", "person_id").agg(
         F.count(F.lit(1)).alias("series_count"), F.sum("_rows").alias("episode_count"),
-        F.sum("_sum").alias("_sum"), F.sum("_rated").alias("_rated"))
+        F.sum("_sum").alias("_sum"), F.sum("_rated").alias("_rated"), F.max("_nan").alias("_nan"))
     kept = per_person.where(F.col("episode_count") >= F.lit(min_episodes))
     return kept.join(people.select("person_id", "name"), "person_id", "left").select(
         "role", "person_id", "name", "series_count", "episode_count", _mean().alias("avg_rating"))
@@ -104,7 +106,7 @@ def credited_namesakes(people: DataFrame) -> DataFrame:
 
 def _person_ratings_sql(role: str) -> str:
     return STAGES_CTE + f"""
-SELECT f.series_id, p.name, COUNT(*) AS episode_count, AVG(f.rating) AS avg_rating
+SELECT f.series_id, p.name, COUNT(*) AS episode_count, {EXACT_MEAN_SQL.format(c="f.rating")} AS avg_rating
 FROM {role} c JOIN facts f ON f.episode_id = c.episode_id JOIN people p ON p.person_id = c.person_id
 GROUP BY f.series_id, p.name
 HAVING COUNT(*) >= 3
@@ -114,9 +116,9 @@ HAVING COUNT(*) >= 3
 DIRECTOR_RATINGS_SQL = _person_ratings_sql("directors")
 WRITER_RATINGS_SQL = _person_ratings_sql("writers")
 
-PERSON_RATINGS_BY_ID_SQL = STAGES_CTE + """
+PERSON_RATINGS_BY_ID_SQL = STAGES_CTE + f"""
 SELECT c.role, c.person_id, any_value(p.name) AS name, COUNT(DISTINCT f.series_id) AS series_count,
-       COUNT(*) AS episode_count, AVG(f.rating) AS avg_rating
+       COUNT(*) AS episode_count, {EXACT_MEAN_SQL.format(c="f.rating")} AS avg_rating
 FROM (SELECT 'director' AS role, * FROM directors UNION ALL SELECT 'writer' AS role, * FROM writers) c
 JOIN facts f ON f.episode_id = c.episode_id
 LEFT JOIN people p ON p.person_id = c.person_id
