@@ -5,8 +5,8 @@ one series holds a large share of all rows, that task dominates the job.  Here
 the rows are range-partitioned on (key, order), which splits a long series into
 balanced contiguous slices.  Each slice numbers its own rows, a small table of
 slice sizes gives every slice its starting offset, and positions follow.
-Sliding frames are then built by sending each row to the few positions whose
-frame contains it and aggregating per position, so no group exceeds the frame.
+Sliding frames then run as windows over blocks of consecutive positions
+(bounded in size), each block also receiving the few rows before its start.
 """
 
 from __future__ import annotations
@@ -47,40 +47,46 @@ def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
             .drop("_slice", "_local", "_offset"))
 
 
-def trailing_mean(positioned: DataFrame, keys: Sequence[str], value: str, size: int,
-                  name: str, position: str = "position") -> DataFrame:
+# Rows per block when a frame is evaluated along positions; bounds the size of
+# any one window partition, however long a series is.
+BLOCK_ROWS = 1 << 20
+
+
+def _blocked(positioned: DataFrame, position: str, halo: int, block_rows: int) -> DataFrame:
+    """Rows tagged with their position block, plus copies of each block's last
+    ``halo`` rows sent to the next block so frames can look back across the edge."""
+    block = F.floor((F.col(position) - 1) / F.lit(block_rows)).cast("long")
+    tagged = positioned.withColumn("_block", block).withColumn("_halo", F.lit(False))
+    if halo <= 0:
+        return tagged
+    # A row is carried to each later block whose start lies at most ``halo``
+    # positions after it (one block ahead unless blocks are shorter than halo).
+    ahead = -(-halo // block_rows)
+    carried = (tagged.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(ahead))))
+               .withColumn("_block", F.col("_block") + F.col("_ahead"))
+               .where(F.col(position) >= F.col("_block") * F.lit(block_rows) + 1 - F.lit(halo))
+               .drop("_ahead").withColumn("_halo", F.lit(True)))
+    return tagged.unionByName(carried)
+
+
+def trailing_mean(positioned: DataFrame, keys: Sequence[str], value: str, size: int, name: str,
+                  position: str = "position", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Mean of ``value`` over each row and the ``size - 1`` rows before it.
 
-    NULL values are skipped, all-NULL frames give NULL and a NaN gives NaN,
-    as ``avg`` does.  Every row is sent to the ``size`` positions whose frame
-    holds it; the row itself travels with offset 0.
+    NULL values are skipped, all-NULL frames give NULL and a NaN gives NaN, as
+    ``avg`` does.  Windows run per (key, position block); each block also
+    receives the last ``size - 1`` rows of the block before it.
     """
-    others = [c for c in positioned.columns if c not in (*keys, position)]
-    spread = positioned.select(
-        *keys,
-        F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_k"),
-        F.col(position), F.col(value).alias("_v"),
-        F.struct(*[F.col(c) for c in others]).alias("_row"),
-    ).withColumn("_target", F.col(position) + F.col("_k"))
-    framed = spread.groupBy(*keys, "_target").agg(
-        F.avg("_v").alias(name),
-        F.max(F.when(F.col("_k") == 0, F.col("_row"))).alias("_row"),
-    ).where(F.col("_row").isNotNull())
-    return framed.select(*keys, F.col("_target").alias(position), "_row.*", name)
+    blocked = _blocked(positioned, position, size - 1, block_rows)
+    frame = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(-(size - 1), 0)
+    return (blocked.withColumn(name, F.avg(value).over(frame))
+            .where(~F.col("_halo")).drop("_block", "_halo"))
 
 
 def previous_value(positioned: DataFrame, keys: Sequence[str], value: str, name: str,
-                   position: str = "position") -> DataFrame:
+                   position: str = "position", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``name``: ``value`` of the row just before, NULL for the first row."""
-    others = [c for c in positioned.columns if c not in (*keys, position)]
-    spread = positioned.select(
-        *keys,
-        F.explode(F.array(F.lit(0), F.lit(1))).alias("_k"),
-        F.col(position), F.col(value).alias("_v"),
-        F.struct(*[F.col(c) for c in others]).alias("_row"),
-    ).withColumn("_target", F.col(position) + F.col("_k"))
-    paired = spread.groupBy(*keys, "_target").agg(
-        F.max(F.when(F.col("_k") == 1, F.struct(F.col("_v").alias("v")))).alias("_prev"),
-        F.max(F.when(F.col("_k") == 0, F.col("_row"))).alias("_row"),
-    ).where(F.col("_row").isNotNull())
-    return paired.select(*keys, F.col("_target").alias(position), "_row.*", F.col("_prev.v").alias(name))
+    blocked = _blocked(positioned, position, 1, block_rows)
+    ordered = Window.partitionBy(*keys, "_block").orderBy(position)
+    return (blocked.withColumn(name, F.lag(value).over(ordered))
+            .where(~F.col("_halo")).drop("_block", "_halo"))

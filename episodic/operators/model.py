@@ -33,8 +33,8 @@ FEATURES = ["series_prior", "season_no", "episode_no", "season_share", "log_vote
 def valid_labels(facts: DataFrame) -> DataFrame:
     """One labelled row per rated episode whose rating is usable (1 to 10, not NaN)."""
     usable = F.col("rating").between(1.0, 10.0) & ~F.isnan("rating")
-    return facts.where(usable).groupBy("episode_id").agg(
-        F.first("series_id").alias("series_id"), F.avg("rating").alias("label"),
+    return facts.where(usable).groupBy("episode_id", "series_id").agg(
+        F.avg("rating").alias("label"),
         F.max("votes").alias("votes"))
 
 

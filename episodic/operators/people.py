@@ -18,8 +18,9 @@ from episodic.operators.extract import STAGES_CTE
 
 def facts_per_episode(facts: DataFrame) -> DataFrame:
     """One row per episode id: its series, fact rows, rating sum and rated rows."""
-    return facts.groupBy("episode_id").agg(
-        F.first("series_id").alias("series_id"),
+    # Copies of an episode id are equal rows, so the id determines its series;
+    # grouping by both keeps the aggregation hash-based.
+    return facts.groupBy("episode_id", "series_id").agg(
         rows().alias("_rows"),
         exact_sum("rating").alias("_sum"),
         F.count(F.when(~F.isnan("rating"), F.col("rating"))).alias("_rated"),

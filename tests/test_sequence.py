@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from episodic.functions.sequence import with_positions
+from episodic.functions.sequence import previous_value, trailing_mean, with_positions
 from episodic.functions.stats import watch_order
 from episodic.operators.facts import episode_rating_change, rolling_rating, trend_series
 
@@ -90,3 +90,19 @@ def test_rating_change_matches_brute_force(spark):
     assert set(got) == set(want)
     for eid in want:
         assert len(got[eid]) == len(want[eid])
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 3, 7])
+def test_frames_cross_block_edges(spark, block_rows):
+    rows = random_facts(seed=17, n=120)
+    want = {(w[0], w[1]): (w[6], w[7]) for w in brute_force(rows)}
+    positioned = with_positions(facts_df(spark, rows), ["series_id"], watch_order())
+    means = trailing_mean(positioned, ["series_id"], "rating", 5, "m", block_rows=block_rows).collect()
+    prevs = previous_value(positioned, ["series_id"], "rating", "p", block_rows=block_rows).collect()
+    assert len(means) == len(prevs) == len(rows)
+    for r in means:
+        expected = want[(r.series_id, r.position)][0]
+        assert (r.m is None and expected is None) or r.m == pytest.approx(expected)
+    by_pos = {(r.series_id, r.position): r.rating for r in positioned.collect()}
+    for r in prevs:
+        assert r.p == by_pos.get((r.series_id, r.position - 1))
