@@ -90,8 +90,12 @@ def credit_list_hygiene(title_crew: DataFrame, name_basics: DataFrame) -> DataFr
              .unionByName(title_crew.select("tconst", F.lit("writer").alias("role"), F.col("writers").alias("_list")))
              .where(F.col("_list").isNotNull())
              .select("tconst", "role", F.explode(F.split("_list", ",", -1)).alias("item")))
-    # Repeats: within one list, every copy of an item after the first.
-    per_item = items.groupBy("tconst", "role", "item").agg(rows().alias("_copies"))
+    # Repeats: within one list, every copy of an item after the first.  Items
+    # are summed per (role, item) before the people join, so a person listed
+    # on many titles is one row there.
+    per_list = items.groupBy("tconst", "role", "item").agg(rows().alias("_copies"))
+    per_item = per_list.groupBy("role", "item").agg(F.sum("_copies").alias("_copies"),
+                                                    F.sum(F.col("_copies") - 1).alias("_repeats"))
     known = name_basics.select(F.col("nconst").alias("item")).withColumn("_known", F.lit(True))
     resolved = per_item.join(known, "item", "left")
     non_empty = F.col("item") != ""
@@ -99,7 +103,7 @@ def credit_list_hygiene(title_crew: DataFrame, name_basics: DataFrame) -> DataFr
     counts = resolved.groupBy("role").agg(
         F.sum(F.when(F.col("item") == "", F.col("_copies")).otherwise(0)).alias("empty"),
         F.sum(F.when(non_empty & (F.col("item") != trimmed), F.col("_copies")).otherwise(0)).alias("blank"),
-        F.sum(F.col("_copies") - 1).alias("repeat"),
+        F.sum("_repeats").alias("repeat"),
         F.sum(F.when(non_empty & F.col("_known").isNull(), F.col("_copies")).otherwise(0)).alias("unresolved"),
     )
     long = counts.unpivot(["role"], ["empty", "blank", "repeat", "unresolved"], "defect", "item_count")

@@ -44,13 +44,27 @@ def select_series(title_basics: DataFrame, title_episode: DataFrame | None = Non
 
 
 def select_episodes(title_episode: DataFrame, series: DataFrame, year: int | None = None) -> DataFrame:
-    """Episode links whose parent is a selected series (optionally of one start year)."""
+    """Episode links whose parent is a selected series (optionally of one start year).
+
+    Series rows are unique per id (title ids are unique), so their ids need no
+    de-duplication before the semi-join.
+    """
     chosen = series if year is None else series.where(F.col("start_year") == F.lit(year))
-    keys = chosen.select("series_id").distinct()
+    keys = chosen.select("series_id")
     return _renamed(title_episode, EPISODE_COLUMNS).join(keys, "series_id", "left_semi").select(
         "episode_id", "series_id", "season", "episode")
 
 
+def all_titles(title_basics: DataFrame) -> DataFrame:
+    """Every title row as a candidate series.
+
+    Selecting episodes whose parent is any title equals selecting those whose
+    parent is a default-selected series (an episode's parent is always among
+    the parents), and it skips de-duplicating the parents first.
+    """
+    return _renamed(title_basics, SERIES_COLUMNS)
+
+
 def select_ratings(title_ratings: DataFrame, episodes: DataFrame) -> DataFrame:
     """Rating lines of the selected episodes, values unchanged, repeats kept."""
     keys = episodes.select("episode_id").distinct()

@@ -40,7 +40,8 @@ def derive_stages(dumps: Dumps, ids: Iterable[str] | None = None, year: int | No
     """Define every stage table from the dumps (default: all series, any start year)."""
     ids = list(ids) if ids is not None else None
     series = extract.select_series(dumps.title_basics, dumps.title_episode, ids)
-    episodes = extract.select_episodes(dumps.title_episode, series, year)
+    candidates = series if ids is not None else extract.all_titles(dumps.title_basics)
+    episodes = extract.select_episodes(dumps.title_episode, candidates, year)
     ratings = extract.select_ratings(dumps.title_ratings, episodes)
     facts = episode_facts(episodes, ratings)
     directors = extract.explode_directors(dumps.title_crew, episodes)
