@@ -2,9 +2,11 @@
 
 A window partitioned by series alone puts a whole series into one task; when
 one series holds a large share of all rows, that task dominates the job.  Here
-the rows are range-partitioned on (key, order), which splits a long series into
-balanced contiguous slices.  Each slice numbers its own rows, a small table of
-slice sizes gives every slice its starting offset, and positions follow.
+exact repeated rows are first collapsed into one row with a count, and the
+distinct rows are range-partitioned on (key, order), which splits a long series
+into balanced contiguous slices.  Each slice numbers its own rows, a small
+table of slice sizes gives every slice its starting offset, and positions
+follow; copies are then expanded back, large groups of copies in chunks.
 Sliding frames then run as windows over blocks of consecutive positions
 (bounded in size), each block also receiving the few rows before its start.
 """
@@ -23,28 +25,51 @@ def _slices(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Copies of one row expanded by a single task, at most; larger groups of exact
+# repeats are split into chunks of this many positions and spread over tasks.
+CHUNK_ROWS = 1 << 20
+
+
 def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   name: str = "position", slices: int | None = None) -> DataFrame:
+                   name: str = "position", slices: int | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add ``name``: 1-based position of each row within its key, in ``order``.
 
-    Equal rows take consecutive positions in an unspecified order.
+    Exact repeated rows take consecutive positions.  They are first collapsed
+    into one row with a multiplicity (a map-side aggregation), so a large group
+    of copies neither lands in one range slice nor is expanded by one task.
     """
     n = slices or _slices(df.sparkSession)
+    columns = df.columns
+    collapsed = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_m"))
     key_order = [F.col(k).asc_nulls_last() for k in keys]
-    sliced = df.repartitionByRange(n, *key_order, *order).withColumn("_slice", F.spark_partition_id())
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    sliced = collapsed.repartitionByRange(n, *key_order, *order).withColumn("_slice", F.spark_partition_id())
+    running = (Window.partitionBy(*keys, "_slice").orderBy(*order)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # Range bounds are sampled per exchange, so two branches reading the same
     # range shuffle could disagree on slices.  Materialising the numbered rows
     # once (a reliable checkpoint in the shared checkpoint folder) makes the
     # slice sizes and the rows agree, and also cuts the lineage.
     checkpoint_root(df.sparkSession)
-    numbered = sliced.withColumn("_local", F.row_number().over(in_slice)).checkpoint(eager=True)
-    sizes = numbered.groupBy(*keys, "_slice").agg(F.max("_local").alias("_size"))
+    numbered = sliced.withColumn("_end", F.sum("_m").over(running)).checkpoint(eager=True)
+    sizes = numbered.groupBy(*keys, "_slice").agg(F.max("_end").alias("_size"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, "_slice", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    return (numbered.join(offsets, [*keys, "_slice"])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_slice", "_local", "_offset"))
+    starts = (numbered.join(offsets, [*keys, "_slice"])
+              .withColumn("_start", F.col("_offset") + F.col("_end") - F.col("_m") + 1)
+              .drop("_slice", "_end", "_offset"))
+    few = starts.where(F.col("_m") <= F.lit(chunk_rows)).withColumn(
+        "_i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_m") - 1)))
+    many = (starts.where(F.col("_m") > F.lit(chunk_rows))
+            .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                       F.floor((F.col("_m") - 1) / F.lit(chunk_rows)))))
+            .repartition(n, "_start", "_chunk")
+            .withColumn("_i", F.explode(F.sequence(
+                F.col("_chunk") * F.lit(chunk_rows),
+                F.least(F.col("_m"), (F.col("_chunk") + 1) * F.lit(chunk_rows)) - 1)))
+            .drop("_chunk"))
+    return (few.unionByName(many)
+            .withColumn(name, (F.col("_start") + F.col("_i")).cast("long"))
+            .select(*columns, name))
 
 
 # Rows per block when a frame is evaluated along positions; bounds the size of

@@ -106,3 +106,19 @@ def test_frames_cross_block_edges(spark, block_rows):
     by_pos = {(r.series_id, r.position): r.rating for r in positioned.collect()}
     for r in prevs:
         assert r.p == by_pos.get((r.series_id, r.position - 1))
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 7, 1 << 20])
+def test_large_copy_groups_are_numbered_in_chunks(spark, chunk_rows):
+    # one row repeated 300 times between two ordinary rows of the same series
+    rows = [("s", "e1", 1, 1, 5.0, 1)] + [("s", "e2", 1, 2, 6.0, 2)] * 300 + [("s", "e3", 1, 3, 7.0, 3)]
+    got = with_positions(facts_df(spark, rows), ["series_id"], watch_order(), chunk_rows=chunk_rows).collect()
+    assert sorted(r.position for r in got) == list(range(1, 303))
+    by_id = {}
+    for r in got:
+        by_id.setdefault(r.episode_id, []).append(r.position)
+    assert by_id["e1"] == [1] and sorted(by_id["e2"]) == list(range(2, 302)) and by_id["e3"] == [302]
+    rolled = sorted(rolling_rating(facts_df(spark, rows)).collect(), key=lambda r: (r.episode_id, r.rolling_avg))
+    assert rolled[0].rolling_avg == 5.0 and rolled[-1].rolling_avg == pytest.approx((4 * 6.0 + 7.0) / 5)
+    assert [round(r.rolling_avg, 9) for r in rolled if r.episode_id == "e2"][:4] == [
+        5.5, round(17 / 3, 9), 5.75, 5.8]
