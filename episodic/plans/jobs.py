@@ -132,6 +132,14 @@ def season_rank(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.season_rank(_stages(spark, folder)[1].facts)
 
 
+def season_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.season_trend(_stages(spark, folder)[1].facts)
+
+
+def vote_weighted_season_averages(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.vote_weighted_season_averages(_stages(spark, folder)[1].facts)
+
+
 def rating_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.rating_tiers(_stages(spark, folder)[1].facts)
 

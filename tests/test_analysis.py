@@ -183,3 +183,24 @@ def test_genre_ratings(spark):
     series = stages(spark, episodes=EDGE, series=EDGE_SERIES).series
     g = analysis.genre_ratings(facts, series).collect()
     assert len(g) == 1 and g[0].genre == "Drama" and g[0].series_count == 3 and g[0].episode_count == 10
+
+
+def test_season_trend_slopes(spark):
+    facts = stages(spark).facts
+    slopes = {r.season: r.rating_slope for r in analysis.season_trend(facts).collect()}
+    assert slopes[1] == pytest.approx(0.2) and slopes[2] == pytest.approx(0.2)
+    edge = {(r.series_id, r.season): r for r in analysis.season_trend(edge_facts(spark)).collect()}
+    assert edge[("tt0100", 2)].rating_slope is None  # one episode
+    assert edge[("tt0200", 1)].rating_slope == 0.0  # constant rating
+    assert math.isnan(edge[("tt0300", 1)].rating_slope)
+    assert ("tt0100", None) not in edge
+
+
+def test_vote_weighted_means_skip_unusable_rows(spark):
+    eps = [("tt0001", 1, 1, 8.0, 100, "nm001", "nm010"), ("tt0002", 1, 2, 6.0, 300, "nm001", "nm010"),
+           ("tt0003", 1, 3, 11.0, 50, "nm001", "nm010"), ("tt0004", 1, 4, 9.0, 0, "nm001", "nm010"),
+           ("tt0005", 1, 5, float("nan"), 10, "nm001", "nm010")]
+    rows = analysis.vote_weighted_season_averages(stages(spark, episodes=eps).facts).collect()
+    assert len(rows) == 1
+    assert rows[0].weighted_rating == pytest.approx((8.0 * 100 + 6.0 * 300) / 400)
+    assert rows[0].total_votes == 400 and rows[0].episode_count == 2
