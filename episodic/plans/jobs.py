@@ -29,131 +29,162 @@ def _stages(spark: SparkSession, folder: str) -> tuple[Dumps, Stages]:
 # Extraction stages.
 
 def select_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Title rows of every series that has episodes, all columns renamed once."""
     return _stages(spark, folder)[1].series
 
 
 def select_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Episode links whose parent series has a title row; repeated lines kept."""
     return _stages(spark, folder)[1].episodes
 
 
 def select_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating lines of the selected episodes (series and other titles left out)."""
     return _stages(spark, folder)[1].ratings
 
 
 def explode_directors(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listed director of each selected episode, items verbatim."""
     return _stages(spark, folder)[1].directors
 
 
 def explode_writers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listed writer of each selected episode, items verbatim."""
     return _stages(spark, folder)[1].writers
 
 
 def credited_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct person ids credited as director or writer on a selected episode."""
     return _stages(spark, folder)[1].credited
 
 
 def select_people(spark: SparkSession, folder: str) -> DataFrame:
+    """People rows of the credited ids: id and name."""
     return _stages(spark, folder)[1].people
 
 
 # Facts and watch-order sequences.
 
 def episode_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Selected episodes joined to their ratings, sorted per series in watch order."""
     return facts_ops.in_watch_order(_stages(spark, folder)[1].facts)
 
 
 def rolling_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-episode rolling mean rating in watch order, per series, across seasons."""
     return facts_ops.rolling_rating(_stages(spark, folder)[1].facts)
 
 
 def trend_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch position and rolling mean of every rated episode: the data behind a trend plot."""
     return facts_ops.trend_series(_stages(spark, folder)[1].facts)
 
 
 def episode_rating_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating change from the previous episode in watch order, to spot drops and jumps."""
     return facts_ops.episode_rating_change(_stages(spark, folder)[1].facts)
 
 
 # Per-series analyses.
 
 def early_late_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of early and late episodes, late meaning episode number above 15."""
     return analysis.early_late_fixed(_stages(spark, folder)[1].facts)
 
 
 def early_late_midpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of early and late episodes, late meaning past the season's midpoint."""
     return analysis.early_late_midpoint(_stages(spark, folder)[1].facts)
 
 
 def lowest_vote_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The five episodes with the fewest votes in each series."""
     return analysis.lowest_vote_episodes(_stages(spark, folder)[1].facts)
 
 
 def season_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating and episode count per season of each series."""
     return analysis.season_averages(_stages(spark, folder)[1].facts)
 
 
 def season_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample standard deviation of ratings per season, most volatile first."""
     return analysis.season_volatility(_stages(spark, folder)[1].facts)
 
 
 def votes_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r between votes and rating per series."""
     return analysis.votes_rating_correlation(_stages(spark, folder)[1].facts)
 
 
 def premiere_vs_finale(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating of season premieres versus season finales per series."""
     return analysis.premiere_vs_finale(_stages(spark, folder)[1].facts)
 
 
 def season_rating_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five episodes per series by |z-score| against their own season."""
     return analysis.season_rating_outliers(_stages(spark, folder)[1].facts)
 
 
 def overall_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson r between watch position and rating per series."""
     return analysis.overall_trend(_stages(spark, folder)[1].facts)
 
 
 def votes_per_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean votes and episode count per season of each series."""
     return analysis.votes_per_season(_stages(spark, folder)[1].facts)
 
 
 def season_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every per-season figure in one table."""
     return analysis.season_stats(_stages(spark, folder)[1].facts)
 
 
 def series_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of each series, with both correlations."""
     return analysis.series_summary(_stages(spark, folder)[1].facts)
 
 
 def best_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-rated season of each series."""
     return analysis.best_season(_stages(spark, folder)[1].facts)
 
 
 def season_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense rank of each series' seasons by mean rating."""
     return analysis.season_rank(_stages(spark, folder)[1].facts)
 
 
 def season_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating slope over episode number in each season."""
     return analysis.season_trend(_stages(spark, folder)[1].facts)
 
 
 def vote_weighted_season_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Vote-weighted season means over usable ratings."""
     return analysis.vote_weighted_season_averages(_stages(spark, folder)[1].facts)
 
 
 def rating_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated episodes per series in the tiers great, good and meh."""
     return analysis.rating_tiers(_stages(spark, folder)[1].facts)
 
 
 def highest_rated_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-rated episodes of each series."""
     return analysis.highest_rated_episodes(_stages(spark, folder)[1].facts)
 
 
 def episode_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated episodes with their series title and their own title."""
     dumps, stages = _stages(spark, folder)
     return analysis.episode_titles(stages.facts, dumps.title_basics)
 
 
 def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating and counts per genre of the parent series, catalogue-wide."""
     stages = _stages(spark, folder)[1]
     return analysis.genre_ratings(stages.facts, stages.series)
 
@@ -161,54 +192,65 @@ def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
 # Contributors.
 
 def director_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit count and mean rating per director name in each series (3+ credits)."""
     s = _stages(spark, folder)[1]
     return people_ops.director_ratings(s.directors, s.facts, s.people)
 
 
 def writer_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit count and mean rating per writer name in each series (3+ credits)."""
     s = _stages(spark, folder)[1]
     return people_ops.writer_ratings(s.writers, s.facts, s.people)
 
 
 def person_ratings_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue-wide figures per role and person id, namesakes kept apart."""
     s = _stages(spark, folder)[1]
     return people_ops.person_ratings_by_id(s.directors, s.writers, s.facts, s.people)
 
 
 def person_career(spark: SparkSession, folder: str) -> DataFrame:
+    """Each credited person's series reach, credits and span of series start years."""
     s = _stages(spark, folder)[1]
     return people_ops.person_career(s.directors, s.writers, s.facts, s.series)
 
 
 def credited_namesakes(spark: SparkSession, folder: str) -> DataFrame:
+    """Names shared by several credited person ids."""
     return people_ops.credited_namesakes(_stages(spark, folder)[1].people)
 
 
 # Data quality.
 
 def check_rating_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard check: fact rows rated outside 1 to 10."""
     return quality.check_rating_range(_stages(spark, folder)[1].facts)
 
 
 def check_unique_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard check: every episode id appears once in the facts."""
     return quality.check_unique_ids(_stages(spark, folder)[1].facts)
 
 
 def check_positive_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard check: fact rows with zero or negative votes."""
     return quality.check_positive_votes(_stages(spark, folder)[1].facts)
 
 
 def check_table_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard check: one title row per requested series; non-empty stages."""
     s = _stages(spark, folder)[1]
     return quality.check_table_sizes(s.requested_ids, s.series, s.episodes, s.ratings, s.facts)
 
 
 def check_credits_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard check: credited person ids without a people row."""
     dumps, s = _stages(spark, folder)
     return quality.check_credits_resolve(s.credited, dumps.name_basics)
 
 
 def low_vote_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning rows: fact rows with fewer than 1000 votes, fewest first."""
     return quality.low_vote_warnings(_stages(spark, folder)[1].facts)
 
 
@@ -227,11 +269,13 @@ def credit_gate_outcome(spark: SparkSession, folder: str) -> DataFrame:
 # Reports.
 
 def findings(spark: SparkSession, folder: str) -> DataFrame:
+    """All twelve analyses as one long table per series: the data behind the report."""
     s = _stages(spark, folder)[1]
     return report.findings(s.facts, s.directors, s.writers, s.people)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the seven stage tables."""
     s = _stages(spark, folder)[1]
     return report.table_row_counts({
         "series": s.series, "episodes": s.episodes, "ratings": s.ratings, "facts": s.facts,
@@ -241,29 +285,35 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Dump audits.
 
 def dump_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dump: rows, distinct rows, distinct ids and ids with conflicting rows."""
     return audit.dump_line_audit(load_dumps(spark, folder).as_dict())
 
 
 def duplicate_episode_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Episode positions listed under more than one id."""
     return audit.duplicate_episode_entries(load_dumps(spark, folder).title_episode)
 
 
 def orphan_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Parents of episode links that have no title row."""
     d = load_dumps(spark, folder)
     return audit.orphan_episodes(d.title_episode, d.title_basics)
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating ids found in neither the title dump nor the episode dump."""
     d = load_dumps(spark, folder)
     return audit.orphan_ratings(d.title_ratings, d.title_basics, d.title_episode)
 
 
 def unrated_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series: distinct episodes and how many have no rating line."""
     dumps, s = _stages(spark, folder)
     return audit.unrated_episodes(s.episodes, dumps.title_ratings)
 
 
 def credit_list_hygiene(spark: SparkSession, folder: str) -> DataFrame:
+    """Defect counts of the crew lists per role: empty, blank, repeated, unresolved."""
     d = load_dumps(spark, folder)
     return audit.credit_list_hygiene(d.title_crew, d.name_basics)
 
@@ -303,11 +353,13 @@ def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the series, episodes and ratings stages once; report their row counts."""
     store = StageStore(spark, scratch_location(spark, "stages"))
     return catalogue.extract_titles(load_dumps(spark, folder), store)
 
 
 def extract_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the directors, writers and people stages once; report their row counts."""
     dumps = load_dumps(spark, folder)
     store = StageStore(spark, scratch_location(spark, "stages"))
     catalogue.extract_titles(dumps, store)
@@ -315,6 +367,7 @@ def extract_credits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transform_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the facts and rolling stages once; report their row counts."""
     dumps = load_dumps(spark, folder)
     store = StageStore(spark, scratch_location(spark, "stages"))
     catalogue.extract_titles(dumps, store)
@@ -361,15 +414,18 @@ def stream_low_vote_warnings(spark: SparkSession, folder: str) -> DataFrame:
 # Approximate figures, networks and the rating model.
 
 def approx_credited_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct people credited per series (HyperLogLog++)."""
     s = _stages(spark, folder)[1]
     return approx.approx_credited_people(s.directors, s.writers, s.episodes)
 
 
 def approx_season_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median rating per series and season."""
     return approx.approx_season_median(_stages(spark, folder)[1].facts)
 
 
 def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected networks of people credited on shared episodes."""
     s = _stages(spark, folder)[1]
     return components.collaboration_components(s.directors, s.writers)
 
