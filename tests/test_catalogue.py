@@ -52,3 +52,22 @@ def test_resume_after_partial_stage(spark, scratch):
     assert is_complete(spark, store.location("facts"))
     assert spark.read.parquet(store.location("facts")).count() == 6
     assert spark.read.parquet(store.location("series")).count() == 1
+
+
+def test_build_from_raw_text_dumps(spark, scratch):
+    import gzip
+
+    from episodic.sources.dumps import load_dumps_text
+
+    dumps = make_dumps(spark)
+    paths = {}
+    for name, df in dumps.as_dict().items():
+        lines = ["\t".join(df.columns)]
+        for row in df.collect():
+            lines.append("\t".join("\\N" if v is None else str(v) for v in row))
+        paths[name] = os.path.join(scratch, f"{name}.tsv.gz")
+        with gzip.open(paths[name], "wt", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    run = catalogue.build_catalogue(load_dumps_text(spark, paths), os.path.join(scratch, "stages"),
+                                    os.path.join(scratch, "out"))
+    assert run.passed and spark.read.parquet(run.outputs["facts"]).count() == 6
