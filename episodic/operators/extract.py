@@ -65,6 +65,16 @@ def all_titles(title_basics: DataFrame) -> DataFrame:
     return _renamed(title_basics, SERIES_COLUMNS)
 
 
+def all_ratings(title_ratings: DataFrame) -> DataFrame:
+    """Every rating line under library column names.
+
+    Joining episodes to these directly gives the same facts as joining them
+    to :func:`select_ratings` (the inner join already keeps only ratings of
+    selected episodes), without first building the selected-id set.
+    """
+    return _renamed(title_ratings, RATING_COLUMNS)
+
+
 def select_ratings(title_ratings: DataFrame, episodes: DataFrame) -> DataFrame:
     """Rating lines of the selected episodes, values unchanged, repeats kept."""
     keys = episodes.select("episode_id").distinct()

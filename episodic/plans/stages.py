@@ -43,7 +43,7 @@ def derive_stages(dumps: Dumps, ids: Iterable[str] | None = None, year: int | No
     candidates = series if ids is not None else extract.all_titles(dumps.title_basics)
     episodes = extract.select_episodes(dumps.title_episode, candidates, year)
     ratings = extract.select_ratings(dumps.title_ratings, episodes)
-    facts = episode_facts(episodes, ratings)
+    facts = episode_facts(episodes, extract.all_ratings(dumps.title_ratings))
     directors = extract.explode_directors(dumps.title_crew, episodes)
     writers = extract.explode_writers(dumps.title_crew, episodes)
     credited = extract.credited_people(directors, writers)
