@@ -3,9 +3,9 @@
 People are linked through the episodes they share, as a bipartite graph of
 (person, episode) credits, so an episode with many writers costs one edge per
 writer rather than one per pair.  Labels start as each person's own id and
-repeatedly take the smallest label reachable through an episode; a
-pointer-jumping step (a label adopts its own label's label) shortens long
-chains.  Each round's labels are checkpointed to cut the lineage, and the loop
+repeatedly take the smallest label reachable through an episode (two hops per
+round); a pointer-jumping step (a label adopts its own label's label) shortens
+long chains.  Each round's labels are checkpointed to cut the lineage, and the loop
 ends when a round changes nothing, at which point every person carries the
 smallest person id of its component.
 """
@@ -26,6 +26,21 @@ class ComponentsDidNotConverge(RuntimeError):
     """Raised if label propagation exceeds its round limit."""
 
 
+def _hop(credits: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each person takes the smallest label among people sharing an episode with it."""
+    per_episode = credits.join(labels, "person_id").groupBy("episode_id").agg(F.min("label").alias("ep_label"))
+    reached = credits.join(per_episode, "episode_id").groupBy("person_id").agg(F.min("ep_label").alias("cand"))
+    return labels.join(reached, "person_id", "left").select(
+        "person_id", F.least("label", F.coalesce("cand", "label")).alias("label"))
+
+
+def _jump(labels: DataFrame) -> DataFrame:
+    """Each person adopts the label of its label, when smaller."""
+    target = labels.select(F.col("person_id").alias("_t"), F.col("label").alias("_tl"))
+    return (labels.join(target, labels["label"] == target["_t"], "left")
+            .select("person_id", F.least("label", F.coalesce("_tl", "label")).alias("label")))
+
+
 def collaboration_components(directors: DataFrame, writers: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """One row per credited person: person_id, component_id (smallest member id), component_size."""
     checkpoint_root(directors.sparkSession)
@@ -33,14 +48,8 @@ def collaboration_components(directors: DataFrame, writers: DataFrame, max_round
                .where(F.col("person_id") != "").distinct()).checkpoint(eager=True)
     labels = credits.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
-        per_episode = credits.join(labels, "person_id").groupBy("episode_id").agg(F.min("label").alias("ep_label"))
-        reached = credits.join(per_episode, "episode_id").groupBy("person_id").agg(F.min("ep_label").alias("cand"))
-        spread = labels.join(reached, "person_id", "left").select(
-            "person_id", F.least("label", F.coalesce("cand", "label")).alias("label"))
-        target = spread.select(F.col("person_id").alias("_t"), F.col("label").alias("_tl"))
-        jumped = (spread.join(target, spread["label"] == target["_t"], "left")
-                  .select("person_id", F.least("label", F.coalesce("_tl", "label")).alias("label"))
-                  .checkpoint(eager=True))
+        spread = _hop(credits, _hop(credits, labels))
+        jumped = _jump(spread).checkpoint(eager=True)
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "person_id")
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped

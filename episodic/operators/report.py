@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episodic.operators import analysis, people as people_ops
+from episodic.session import checkpoint_root
 
 
 def _long(df: DataFrame, section: str, label: str | None, metrics: list[str]) -> DataFrame:
@@ -17,8 +18,16 @@ def _long(df: DataFrame, section: str, label: str | None, metrics: list[str]) ->
         "series_id", F.lit(section).alias("section"), "label", "metric", "value")
 
 
-def findings(facts: DataFrame, directors: DataFrame, writers: DataFrame, people: DataFrame) -> DataFrame:
-    """All twelve analyses at their defaults, as one long table per series."""
+def findings(facts: DataFrame, directors: DataFrame, writers: DataFrame, people: DataFrame,
+             materialize: bool = True) -> DataFrame:
+    """All twelve analyses at their defaults, as one long table per series.
+
+    The facts feed all twelve analyses, so by default they are materialised
+    once (a reliable checkpoint) instead of being re-derived in each branch.
+    """
+    if materialize:
+        checkpoint_root(facts.sparkSession)
+        facts = facts.checkpoint(eager=True)
     parts = [
         _long(analysis.early_late_fixed(facts), "early_late_fixed", "part_of_season", ["avg_rating", "episode_count"]),
         _long(analysis.early_late_midpoint(facts), "early_late_midpoint", "part_of_season",
