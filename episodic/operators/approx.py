@@ -15,14 +15,16 @@ def approx_credited_people(directors: DataFrame, writers: DataFrame, episodes: D
                            relative_sd: float = 0.02) -> DataFrame:
     """Estimated distinct non-empty person ids credited on each series.
 
-    ``relative_sd`` is the sketch's target relative standard deviation.
+    Every series with a credit row gets a row; empty list items count as
+    credits but not as people.  ``relative_sd`` is the sketch's target
+    relative standard deviation.
     """
     credits = directors.select("episode_id", "person_id").unionByName(writers.select("episode_id", "person_id"))
     owners = episodes.select("episode_id", "series_id").distinct()
-    return (credits.where(F.col("person_id") != "")
-            .join(owners, "episode_id")
+    person = F.when(F.col("person_id") != "", F.col("person_id"))
+    return (credits.join(owners, "episode_id")
             .groupBy("series_id")
-            .agg(F.approx_count_distinct("person_id", rsd=relative_sd).cast("long").alias("approx_people")))
+            .agg(F.approx_count_distinct(person, rsd=relative_sd).cast("long").alias("approx_people")))
 
 
 def approx_season_median(facts: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -54,12 +54,13 @@ def test_components_match_union_find(spark, data_dir, size):
 
 def test_sketches_within_bounds(spark, data_dir):
     s = derive_stages(load_dumps(spark, os.path.join(data_dir, "sf0.01")))
-    exact = (s.directors.unionByName(s.writers).where(F.col("person_id") != "")
+    exact = (s.directors.unionByName(s.writers)
              .join(s.episodes.select("episode_id", "series_id").distinct(), "episode_id")
-             .groupBy("series_id").agg(F.count_distinct("person_id").alias("exact")))
+             .groupBy("series_id").agg(F.count_distinct(F.when(F.col("person_id") != "", F.col("person_id")))
+                                       .alias("exact")))
     joined = exact.join(approx_credited_people(s.directors, s.writers, s.episodes), "series_id").collect()
     assert len(joined) == exact.count()
-    errors = [abs(r.approx_people - r.exact) / r.exact for r in joined]
+    errors = [abs(r.approx_people - r.exact) / r.exact if r.exact else float(r.approx_people) for r in joined]
     assert max(errors) <= 0.25
     assert sum(e <= 0.10 for e in errors) >= 0.99 * len(errors)
     assert (sum(e * e for e in errors) / len(errors)) ** 0.5 <= 0.05
