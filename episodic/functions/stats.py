@@ -98,4 +98,5 @@ def exact_mean(c: Column | str) -> Column:
 
 # The same mean in DuckDB SQL, over a column named by {c}.
 EXACT_MEAN_SQL = ("CASE WHEN bool_or(isnan({c})) THEN CAST('NaN' AS DOUBLE) "
-                  "ELSE CAST(SUM(CAST({c} AS DECIMAL(20,6))) AS DOUBLE) / COUNT({c}) END")
+                  "ELSE CAST(SUM(CAST(CASE WHEN NOT isnan({c}) THEN {c} END AS DECIMAL(20,6))) AS DOUBLE) "
+                  "/ COUNT({c}) END")
