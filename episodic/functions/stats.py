@@ -22,16 +22,31 @@ def watch_order(*, desc: bool = False) -> list[Column]:
 def safe_corr(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation over rows where both inputs are non-NULL.
 
-    Unlike ``corr`` under ANSI mode, a constant input or fewer than two pairs
-    gives NULL instead of a division error.  A NaN input gives NaN.  Rounding
-    noise is clamped to [-1, 1].
+    NaN if a used value is NaN; NULL (never a division error) with fewer than
+    two pairs or when either side is constant.  Constancy is decided exactly
+    (smallest equals largest value), because the streaming moment sums can
+    leave rounding residue on a constant column.  Rounding noise is clamped to
+    [-1, 1].
     """
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
-    x, y = x.cast("double"), y.cast("double")
+    both = x.isNotNull() & y.isNotNull()
+    x, y = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
+    nan_seen = F.max(F.isnan(x) | F.isnan(y))
+    constant = (F.min(x) == F.max(x)) | (F.min(y) == F.max(y))
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    # greatest/least skip NULLs, so NULL and NaN pass through unclamped.
-    return F.when(r.isNull() | F.isnan(r), r).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    return F.when(nan_seen, F.lit(float("nan"))).when(constant, F.lit(None).cast("double")).otherwise(clamped)
+
+
+def exact_stddev(c: Column | str) -> Column:
+    """Sample standard deviation: NaN if any value is NaN, NULL below two values,
+    exactly 0 when all values are equal, else ``stddev_samp``."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (F.when(F.max(F.isnan(c)), F.lit(float("nan")))
+            .when(F.count(c) < 2, F.lit(None).cast("double"))
+            .when(F.min(c) == F.max(c), F.lit(0.0))
+            .otherwise(F.stddev_samp(c)))
 
 
 def rows() -> Column:
@@ -100,3 +115,15 @@ def exact_mean(c: Column | str) -> Column:
 EXACT_MEAN_SQL = ("CASE WHEN bool_or(isnan({c})) THEN CAST('NaN' AS DOUBLE) "
                   "ELSE CAST(SUM(CAST(CASE WHEN NOT isnan({c}) THEN {c} END AS DECIMAL(20,6))) AS DOUBLE) "
                   "/ COUNT({c}) END")
+
+# The same deviation in DuckDB SQL.
+EXACT_STDDEV_SQL = ("CASE WHEN bool_or(isnan({c})) THEN CAST('NaN' AS DOUBLE) WHEN COUNT({c}) < 2 THEN NULL "
+                    "WHEN MIN({c}) = MAX({c}) THEN 0.0 ELSE STDDEV_SAMP({c}) END")
+
+# Pearson r in DuckDB SQL over pairs of non-NULL {x} and {y}, as safe_corr defines it.
+SAFE_CORR_SQL = (
+    "CASE WHEN bool_or(isnan({x}) OR isnan({y})) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) "
+    "THEN CAST('NaN' AS DOUBLE) "
+    "WHEN MIN({x}) FILTER (WHERE {y} IS NOT NULL) = MAX({x}) FILTER (WHERE {y} IS NOT NULL) "
+    "OR MIN({y}) FILTER (WHERE {x} IS NOT NULL) = MAX({y}) FILTER (WHERE {x} IS NOT NULL) THEN NULL "
+    "ELSE greatest(-1.0, least(1.0, regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))) END")

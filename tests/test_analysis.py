@@ -204,3 +204,14 @@ def test_vote_weighted_means_skip_unusable_rows(spark):
     assert len(rows) == 1
     assert rows[0].weighted_rating == pytest.approx((8.0 * 100 + 6.0 * 300) / 400)
     assert rows[0].total_votes == 400 and rows[0].episode_count == 2
+
+
+def test_constant_non_binary_rating_is_exactly_flat(spark):
+    # 6.2 has no exact binary form, so streaming moment sums leave residue
+    eps = [(f"tt{i:04d}", 1 + i // 13, 1 + i % 13, 6.2, 100 + i, "nm001", "nm010") for i in range(26)]
+    facts = stages(spark, episodes=eps).facts
+    summary = analysis.series_summary(facts).first()
+    assert summary.rating_stddev == 0.0 and summary.votes_rating_r is None and summary.trend_r is None
+    assert all(r.rating_stddev == 0.0 for r in analysis.season_volatility(facts).collect())
+    assert all(r.z_score is None for r in analysis.season_rating_outliers(facts).collect())
+    assert all(r.rating_slope == 0.0 for r in analysis.season_trend(facts).collect())
