@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 SERIES_KEY = ("series_id",)
 
 
-def watch_order(*, desc: bool = False) -> list[Column]:
+def watch_order() -> list[Column]:
     """Watch order: season, then episode, NULLs last, then episode id."""
     return [
         F.col("season").asc_nulls_last(),

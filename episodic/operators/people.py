@@ -97,6 +97,38 @@ def person_career(directors: DataFrame, writers: DataFrame, facts: DataFrame, se
     )
 
 
+def director_lift(directors: DataFrame, facts: DataFrame, people: DataFrame, min_episodes: int = 3) -> DataFrame:
+    """How far each director's episodes rate above their own season's mean.
+
+    A season's mean is the exact mean of its ratings; an episode's lift is its
+    rating minus that mean, which removes series and season level so
+    directors of different shows compare fairly.  Per director (person id,
+    catalogue-wide, at least ``min_episodes`` credit pairs): series reach,
+    credit pairs, and the mean lift over pairs with a usable lift (rated, in a
+    season without NaN).  Lifts are summed per episode before the credit join.
+    """
+    from episodic.operators.analysis import SEASON_KEY
+    from episodic.functions.stats import exact_mean, join_on_group
+
+    means = facts.groupBy(*SEASON_KEY).agg(exact_mean("rating").alias("_season_mean"))
+    lift = F.col("rating") - F.col("_season_mean")
+    usable = lift.isNotNull() & ~F.isnan(lift)
+    per_episode = (join_on_group(facts, means, SEASON_KEY)
+                   .groupBy("episode_id", "series_id")
+                   .agg(rows().alias("_rows"), F.sum(F.when(usable, lift)).alias("_lift"),
+                        F.count(F.when(usable, lift)).alias("_lifted")))
+    per_series = (directors.join(per_episode, "episode_id")
+                  .groupBy("person_id", "series_id")
+                  .agg(F.sum("_rows").alias("_rows"), F.sum("_lift").alias("_lift"), F.sum("_lifted").alias("_lifted")))
+    per_person = per_series.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("series_count"), F.sum("_rows").alias("episode_count"),
+        F.try_divide(F.sum("_lift"), F.sum("_lifted").cast("double")).alias("avg_lift"))
+    kept = per_person.where(F.col("episode_count") >= F.lit(min_episodes))
+    return (kept.join(people.select("person_id", "name"), "person_id", "left")
+            .select("person_id", "name", "series_count", "episode_count", "avg_lift")
+            .orderBy(F.col("avg_lift").desc_nulls_last(), F.col("person_id")))
+
+
 def credited_namesakes(people: DataFrame) -> DataFrame:
     """Names held by two or more credited person ids, with those ids ascending."""
     distinct_people = people.where(F.col("name").isNotNull()).select("name", "person_id").distinct()
@@ -155,3 +187,15 @@ reach AS (SELECT * FROM (
   SELECT src, min(dst) AS component_id FROM walk GROUP BY src))
 SELECT src AS person_id, component_id, COUNT(*) OVER (PARTITION BY component_id) AS component_size FROM reach
 """
+
+DIRECTOR_LIFT_SQL = STAGES_CTE + f""",
+means AS (SELECT series_id, season, {EXACT_MEAN_SQL.format(c="rating")} AS mean FROM facts GROUP BY ALL),
+lifted AS (SELECT f.*, f.rating - m.mean AS lift FROM facts f
+           JOIN means m ON m.series_id = f.series_id AND m.season IS NOT DISTINCT FROM f.season)
+SELECT d.person_id, any_value(p.name) AS name, COUNT(DISTINCT l.series_id) AS series_count,
+       COUNT(*) AS episode_count,
+       SUM(l.lift) FILTER (WHERE NOT isnan(l.lift)) / COUNT(l.lift) FILTER (WHERE NOT isnan(l.lift)) AS avg_lift
+FROM directors d JOIN lifted l ON l.episode_id = d.episode_id
+LEFT JOIN people p ON p.person_id = d.person_id
+GROUP BY d.person_id HAVING COUNT(*) >= 3
+"""

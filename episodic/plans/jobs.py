@@ -215,6 +215,12 @@ def person_career(spark: SparkSession, folder: str) -> DataFrame:
     return people_ops.person_career(s.directors, s.writers, s.facts, s.series)
 
 
+def director_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rating lift of each director's episodes over their own season's mean."""
+    s = _stages(spark, folder)[1]
+    return people_ops.director_lift(s.directors, s.facts, s.people)
+
+
 def credited_namesakes(spark: SparkSession, folder: str) -> DataFrame:
     """Names shared by several credited person ids."""
     return people_ops.credited_namesakes(_stages(spark, folder)[1].people)

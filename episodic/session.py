@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,15 +55,3 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     """A new, unique location under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/episodic-{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(location: str) -> str | None:
-    """The local file-system path of a ``file:`` or plain location, else None."""
-    if location.startswith("file:"):
-        stripped = location[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in location:
-        return None
-    return os.path.abspath(location)

@@ -215,3 +215,11 @@ def test_constant_non_binary_rating_is_exactly_flat(spark):
     assert all(r.rating_stddev == 0.0 for r in analysis.season_volatility(facts).collect())
     assert all(r.z_score is None for r in analysis.season_rating_outliers(facts).collect())
     assert all(r.rating_slope == 0.0 for r in analysis.season_trend(facts).collect())
+
+
+def test_director_lift_against_season_means(spark):
+    s = stages(spark)
+    lift = {r.person_id: r for r in people.director_lift(s.directors, s.facts, s.people, min_episodes=1).collect()}
+    # season 1 mean 8.2 (A: -0.2, 0, +0.2); season 2 mean 8.8 (B: -0.2, 0; A: +0.2)
+    assert lift["nm001"].episode_count == 4 and lift["nm001"].avg_lift == pytest.approx(0.05)
+    assert lift["nm002"].avg_lift == pytest.approx(-0.1) and lift["nm002"].name == "Director B"
