@@ -63,3 +63,23 @@ def test_episode_ingest_keeps_known_series(spark, scratch):
         links = streams.read_deliveries(spark, landing, TITLE_EPISODE, "*.parquet", max_files_per_trigger=2)
         streams.ingest_episode_links(links, dumps.title_basics, out, ckpt)
     assert rows(spark.read.parquet(out)) == rows(derive_stages(dumps).episodes)
+
+
+def test_rating_lines_stream_from_text_deliveries(spark, scratch):
+    import gzip
+
+    dumps = make_dumps(spark, episodes=EDGE, series=EDGE_SERIES)
+    stages = derive_stages(dumps)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    rows_ = dumps.title_ratings.collect()
+    for i, part in enumerate([rows_[: len(rows_) // 2], rows_[len(rows_) // 2:]]):
+        lines = ["tconst\taverageRating\tnumVotes"] + [
+            "\t".join("\\N" if v is None else "NaN" if v != v else str(v) for v in r) for r in part]
+        with gzip.open(os.path.join(landing, f"ratings-{i}.tsv.gz"), "wt") as fh:
+            fh.write("\n".join(lines) + "\n")
+    lines_stream = streams.read_deliveries(spark, landing, TITLE_RATINGS, "*.tsv.gz", fmt="tsv",
+                                           max_files_per_trigger=1)
+    out, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    streams.keep_season_averages(lines_stream, stages.episodes, out, ckpt)
+    assert rows(spark.read.parquet(out)) == rows(analysis.season_averages(stages.facts))
