@@ -79,19 +79,19 @@ BLOCK_ROWS = 1 << 20
 
 def _blocked(positioned: DataFrame, position: str, halo: int, block_rows: int) -> DataFrame:
     """Rows tagged with their position block, plus copies of each block's last
-    ``halo`` rows sent to the next block so frames can look back across the edge."""
+    ``halo`` rows sent to the following block(s) so frames can look back across
+    the edge.  One pass: every row explodes into itself and, only near a block
+    end, its halo copies."""
     block = F.floor((F.col(position) - 1) / F.lit(block_rows)).cast("long")
-    tagged = positioned.withColumn("_block", block).withColumn("_halo", F.lit(False))
-    if halo <= 0:
-        return tagged
+    targets = [F.struct(block.alias("b"), F.lit(False).alias("h"))]
     # A row is carried to each later block whose start lies at most ``halo``
     # positions after it (one block ahead unless blocks are shorter than halo).
-    ahead = -(-halo // block_rows)
-    carried = (tagged.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(ahead))))
-               .withColumn("_block", F.col("_block") + F.col("_ahead"))
-               .where(F.col(position) >= F.col("_block") * F.lit(block_rows) + 1 - F.lit(halo))
-               .drop("_ahead").withColumn("_halo", F.lit(True)))
-    return tagged.unionByName(carried)
+    for ahead in range(1, -(-halo // block_rows) + 1 if halo > 0 else 1):
+        later = block + ahead
+        targets.append(F.when(F.col(position) >= later * F.lit(block_rows) + 1 - F.lit(halo),
+                              F.struct(later.alias("b"), F.lit(True).alias("h"))))
+    return (positioned.withColumn("_t", F.explode(F.array(*targets))).where(F.col("_t").isNotNull())
+            .withColumn("_block", F.col("_t.b")).withColumn("_halo", F.col("_t.h")).drop("_t"))
 
 
 def trailing_mean(positioned: DataFrame, keys: Sequence[str], value: str, size: int, name: str,

@@ -124,7 +124,8 @@ def build_catalogue(dumps: Dumps, work_root: str, out_dir: str, ids: Iterable[st
     warnings = quality.low_vote_warnings(s["facts"], low_vote_threshold)
     write_complete(warnings, f"{out_dir}/low_vote_warnings")
     exported = export_all({"facts": s["facts"], "rolling": s["rolling"]}, out_dir)
-    write_complete(report.findings(s["facts"], s["directors"], s["writers"], s["people"]), f"{out_dir}/findings")
+    write_complete(report.findings(s["facts"], s["directors"], s["writers"], s["people"], materialize=False),
+                   f"{out_dir}/findings")
     counts = report.table_row_counts({n: s[n] for n in
                                       ["series", "episodes", "ratings", "facts", "directors", "writers", "people"]})
     write_complete(counts, f"{out_dir}/table_row_counts")
