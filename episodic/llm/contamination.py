@@ -80,7 +80,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     starts = stored(hits.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("starts")),
                     "contamination-windows")
 
-    windows = (docs.select("doc_id", "text").join(starts, "doc_id")
+    # Stored, so that only the texts with a hit are cut into words again.
+    marked = stored(docs.select("doc_id", "text").join(starts, "doc_id"), "contamination-texts")
+    windows = (marked
                .select("doc_id", "starts", _words(F.col("text")).alias("words"))
                .select("doc_id", "words", F.explode("starts").alias("at"))
                .select("doc_id", F.col("at.start").alias("start"), F.col("at.length").alias("length"),
