@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from episodic.llm.common import stored
+
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 DIGEST = np.random.default_rng(8).integers(0, 1 << 63, 256, dtype=np.uint64)
 REACH = 16
@@ -29,7 +31,7 @@ def chunk_ends(raw: np.ndarray, bits: int) -> np.ndarray:
         earlier = np.concatenate((np.zeros(min(span, len(rolled)), np.uint32), rolled[:-span]))
         rolled = rolled + (earlier << np.uint32(span))
         span *= 2
-    # The sixteen bytes fill the upper half of what the shifts have reached.
+    # These bits hold a share of all sixteen bytes, and nothing older.
     ends = np.flatnonzero((rolled >> np.uint32(REACH - bits)) & np.uint32((1 << bits) - 1) == 0) + 1
     return ends if len(ends) and ends[-1] == len(raw) else np.append(ends, len(raw))
 
@@ -91,8 +93,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     document don't count; rows that repeat a doc_id are one document.
     """
     table = chunk_table(docs)
-    copies = (table.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-              .where("first_doc < last_doc").select("digest", "first_doc"))
+    # Stored, so that the join has its own exchange and Spark can split the digests with very many copies.
+    copies = stored(table.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                    .where("first_doc < last_doc").select("digest", "first_doc"), "copied-chunks")
     found = table.join(copies, "digest").drop("digest").distinct()
     place = Window.partitionBy("doc_id").orderBy("chunk")
     return (found.withColumn("run", F.col("chunk") - F.row_number().over(place))
