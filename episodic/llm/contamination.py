@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episodic.llm.common import NOT_A_WORD, ascii_lower, stored
+from episodic.llm.common import NOT_A_WORD, stored
 
 SHINGLE = 5
 BLOCKS, BLOCK_BITS = 8, 8
@@ -23,11 +23,15 @@ aggregate(sequence(0, 63), 0L, (bits, b) -> bits |
        shiftleft(1L, b), 0L))
 """
 
+# No filter on the number of words stands before this: Spark would cut each text twice.
+SHINGLE_HASHES = (f"if(size(words) >= {SHINGLE}, transform(sequence(0, size(words) - {SHINGLE}), "
+                  f"i -> xxhash64({_FIVE_WORDS})), cast(array() AS array<bigint>))")
+
 _WEIGHT = "aggregate({}, 0L, (sum, s) -> sum + s.weight)"
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(ascii_lower(text), NOT_A_WORD, " ")), " ")
+    return F.array_remove(F.split(F.lower(text), NOT_A_WORD), "")
 
 
 def _weighted_shingles(first: str, last: str) -> Column:
@@ -68,15 +72,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
              .withColumn("shingles", _weighted_shingles("0", f"size(words) - {SHINGLE}"))
              .withColumn("fingerprint", F.expr(FINGERPRINT)))
     items = stored(items, "benchmark-items")
-    places = stored(items.select("length", F.posexplode(F.expr(
-        f"transform(sequence(0, size(words) - {SHINGLE}), i -> xxhash64({_FIVE_WORDS}))")).alias("item_place", "hash"))
-        .distinct(), "benchmark-shingles")
-
-    texts = docs.select("doc_id", _words(F.col("text")).alias("words")).where(enough)
-    hits = (texts.select("doc_id", F.posexplode(F.expr(
-        f"transform(sequence(0, size(words) - {SHINGLE}), i -> xxhash64({_FIVE_WORDS}))")).alias("place", "hash"))
-        .join(places, "hash")
-        .select("doc_id", F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("start"), "length"))
+    places = stored(items.select("length", F.posexplode(F.expr(SHINGLE_HASHES)).alias("item_place", "hash")).distinct(),
+                    "benchmark-shingles")
+
+    texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    hits = (texts.select("doc_id", F.posexplode(F.expr(SHINGLE_HASHES)).alias("place", "hash"))
+            .join(places, "hash")
+            .select("doc_id", F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("start"), "length"))
     starts = stored(hits.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("starts")),
                     "contamination-windows")
 
