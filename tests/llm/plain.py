@@ -22,8 +22,12 @@ def url_verdict(url, rules):
     return (host, path, *(max(fitting)[1:] if fitting else (None, None)))
 
 
+def plain_words(text):
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(UPPER))
+
+
 def phrases(text, known):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(UPPER))
+    words = plain_words(text)
     starts, labels = [], set()
     for phrase, label in known:
         parts = phrase.split()
