@@ -22,8 +22,8 @@ def watch_order() -> list[Column]:
 def safe_corr(x: Column | str, y: Column | str) -> Column:
     """Pearson correlation over rows where both inputs are non-NULL.
 
-    NaN if a used value is NaN; NULL (never a division error) with fewer than
-    two pairs or when either side is constant.  Constancy is decided exactly
+    NULL with fewer than two pairs, whatever they hold; else NaN if a used value
+    is NaN; else NULL (never a division error) when either side is constant.  Constancy is decided exactly
     (smallest equals largest value), because the streaming moment sums can
     leave rounding residue on a constant column.  Rounding noise is clamped to
     [-1, 1].
@@ -35,16 +35,19 @@ def safe_corr(x: Column | str, y: Column | str) -> Column:
     nan_seen = F.max(F.isnan(x) | F.isnan(y))
     constant = (F.min(x) == F.max(x)) | (F.min(y) == F.max(y))
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return F.when(nan_seen, F.lit(float("nan"))).when(constant, F.lit(None).cast("double")).otherwise(clamped)
+    # greatest and least skip NULL, so only an existing r is clamped.
+    clamped = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return (F.when(F.count(x) < 2, F.lit(None).cast("double"))
+            .when(nan_seen, F.lit(float("nan")))
+            .when(constant, F.lit(None).cast("double")).otherwise(clamped))
 
 
 def exact_stddev(c: Column | str) -> Column:
-    """Sample standard deviation: NaN if any value is NaN, NULL below two values,
+    """Sample standard deviation: NULL below two values, else NaN if any is NaN,
     exactly 0 when all values are equal, else ``stddev_samp``."""
     c = F.col(c) if isinstance(c, str) else c
-    return (F.when(F.max(F.isnan(c)), F.lit(float("nan")))
-            .when(F.count(c) < 2, F.lit(None).cast("double"))
+    return (F.when(F.count(c) < 2, F.lit(None).cast("double"))
+            .when(F.max(F.isnan(c)), F.lit(float("nan")))
             .when(F.min(c) == F.max(c), F.lit(0.0))
             .otherwise(F.stddev_samp(c)))
 
@@ -80,8 +83,9 @@ def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -
 
 # Ratings are summed as decimals with this type, which is exact and therefore
 # independent of summation order: equal means compare equal however the rows
-# were partitioned, and partial sums can be combined across levels.
-EXACT_SUM_TYPE = "decimal(20,6)"
+# were partitioned, and partial sums can be combined across levels.  It holds 17
+# decimals, as many as a double between 1 and 10 can need, and sums below 1e21.
+EXACT_SUM_TYPE = "decimal(38,17)"
 
 
 def exact_sum(c: Column | str) -> Column:
@@ -113,16 +117,16 @@ def exact_mean(c: Column | str) -> Column:
 
 # The same mean in DuckDB SQL, over a column named by {c}.
 EXACT_MEAN_SQL = ("CASE WHEN bool_or(isnan({c})) THEN CAST('NaN' AS DOUBLE) "
-                  "ELSE CAST(SUM(CAST(CASE WHEN NOT isnan({c}) THEN {c} END AS DECIMAL(20,6))) AS DOUBLE) "
+                  "ELSE CAST(SUM(CAST(CAST(CASE WHEN NOT isnan({c}) THEN {c} END AS VARCHAR) AS DECIMAL(38,17))) AS DOUBLE) "
                   "/ COUNT({c}) END")
 
 # The same deviation in DuckDB SQL.
-EXACT_STDDEV_SQL = ("CASE WHEN bool_or(isnan({c})) THEN CAST('NaN' AS DOUBLE) WHEN COUNT({c}) < 2 THEN NULL "
+EXACT_STDDEV_SQL = ("CASE WHEN COUNT({c}) < 2 THEN NULL WHEN bool_or(isnan({c})) THEN CAST('NaN' AS DOUBLE) "
                     "WHEN MIN({c}) = MAX({c}) THEN 0.0 ELSE STDDEV_SAMP({c}) END")
 
 # Pearson r in DuckDB SQL over pairs of non-NULL {x} and {y}, as safe_corr defines it.
 SAFE_CORR_SQL = (
-    "CASE WHEN bool_or(isnan({x}) OR isnan({y})) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) "
+    "CASE WHEN COUNT(*) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) < 2 THEN NULL WHEN bool_or(isnan({x}) OR isnan({y})) FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL) "
     "THEN CAST('NaN' AS DOUBLE) "
     "WHEN MIN({x}) FILTER (WHERE {y} IS NOT NULL) = MAX({x}) FILTER (WHERE {y} IS NOT NULL) "
     "OR MIN({y}) FILTER (WHERE {x} IS NOT NULL) = MAX({y}) FILTER (WHERE {x} IS NOT NULL) THEN NULL "

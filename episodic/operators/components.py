@@ -13,19 +13,17 @@ smallest person id of its component.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from episodic.functions.stats import join_on_group
 from episodic.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    """Raised if label propagation exceeds its round limit."""
-
-
 def _hop(credits: DataFrame, labels: DataFrame) -> DataFrame:
     """Each person takes the smallest label among people sharing an episode with it."""
     per_episode = credits.join(labels, "person_id").groupBy("episode_id").agg(F.min("label").alias("ep_label"))
@@ -41,13 +39,13 @@ def _jump(labels: DataFrame) -> DataFrame:
             .select("person_id", F.least("label", F.coalesce("_tl", "label")).alias("label")))
 
 
-def collaboration_components(directors: DataFrame, writers: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def collaboration_components(directors: DataFrame, writers: DataFrame) -> DataFrame:
     """One row per credited person: person_id, component_id (smallest member id), component_size."""
     checkpoint_root(directors.sparkSession)
     credits = (directors.select("episode_id", "person_id").unionByName(writers.select("episode_id", "person_id"))
                .where(F.col("person_id") != "").distinct()).checkpoint(eager=True)
     labels = credits.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         spread = _hop(credits, _hop(credits, labels))
         jumped = _jump(spread).checkpoint(eager=True)
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "person_id")
@@ -56,6 +54,5 @@ def collaboration_components(directors: DataFrame, writers: DataFrame, max_round
         log.info("components round %d: %s", round_no, "changed" if changed else "stable")
         if not changed:
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-            return labels.join(sizes, "label").select(
+            return join_on_group(labels, sizes, ["label"]).select(
                 "person_id", F.col("label").alias("component_id"), "component_size")
-    raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")

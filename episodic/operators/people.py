@@ -97,6 +97,29 @@ def person_career(directors: DataFrame, writers: DataFrame, facts: DataFrame, se
     )
 
 
+def director_consistency(directors: DataFrame, facts: DataFrame, people: DataFrame,
+                         min_episodes: int = 3) -> DataFrame:
+    """How much each director's episodes scatter around their own season's mean.
+
+    Only ratings from 1 to 10 count.  A rating's lift is its distance from the
+    season's mean, so a steady director has a small spread of lifts at any level.
+    One row per person id with at least ``min_episodes`` credited ratings:
+    person_id, name, episode_count and lift_stddev (sample standard deviation).
+    """
+    from episodic.functions.stats import exact_mean, exact_stddev, join_on_group
+    from episodic.operators.analysis import SEASON_KEY
+
+    usable = facts.where(F.col("rating").between(1, 10) & ~F.isnan("rating"))
+    means = usable.groupBy(*SEASON_KEY).agg(exact_mean("rating").alias("_season_mean"))
+    lifts = join_on_group(usable, means, SEASON_KEY).select(
+        "episode_id", (F.col("rating") - F.col("_season_mean")).alias("_lift"))
+    spread = (directors.where(F.col("person_id") != "").join(lifts, "episode_id").groupBy("person_id")
+              .agg(rows().alias("episode_count"), exact_stddev("_lift").alias("lift_stddev"))
+              .where(F.col("episode_count") >= min_episodes))
+    return (spread.join(people.select("person_id", "name"), "person_id", "left")
+            .select("person_id", "name", "episode_count", "lift_stddev"))
+
+
 def director_lift(directors: DataFrame, facts: DataFrame, people: DataFrame, min_episodes: int = 3) -> DataFrame:
     """How far each director's episodes rate above their own season's mean.
 

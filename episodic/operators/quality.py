@@ -129,34 +129,40 @@ def failures(outcomes: DataFrame, order: Sequence[str] | None = None) -> list[st
     return [collected[n]["message"] for n in names if n in collected and not collected[n]["passed"]]
 
 
-def enforce(outcomes: DataFrame, order: Iterable[str]) -> None:
-    """Raise one ValidationError joining every failing message with '; '."""
+def enforce(outcomes: DataFrame, order: Iterable[str], raise_on_failure: bool = True) -> bool:
+    """Whether all checks passed; if not, raise or log one error joining every message with '; '."""
     failed = failures(outcomes, list(order))
-    if failed:
+    if failed and raise_on_failure:
         raise ValidationError("; ".join(failed))
+    if failed:
+        log.error("gate closed: %s", "; ".join(failed))
+    return not failed
 
 
 HARD_CHECK_ORDER = ["rating_range", "unique_ids", "positive_votes", "table_sizes"]
 
 
 def quality_gate(facts: DataFrame, requested_ids: DataFrame, series: DataFrame, episodes: DataFrame,
-                 ratings: DataFrame, threshold: int = 1000) -> tuple[DataFrame, DataFrame]:
+                 ratings: DataFrame, threshold: int = 1000,
+                 raise_on_failure: bool = True) -> tuple[DataFrame, DataFrame | None]:
     """Run the hard gate; on success return (outcomes, low-vote warnings).
 
     All four checks are evaluated before deciding.  On failure one
-    ValidationError carries every message; warnings are produced only after a
-    pass, as a DataFrame the caller writes or inspects.
+    ValidationError carries every message, or without ``raise_on_failure`` one
+    logged error does.  Warnings are produced only after a pass, as a DataFrame
+    the caller writes or inspects; else None stands in their place.
     """
     outcomes = hard_checks(facts, requested_ids, series, episodes, ratings).cache()
-    enforce(outcomes, HARD_CHECK_ORDER)
+    if not enforce(outcomes, HARD_CHECK_ORDER, raise_on_failure):
+        return outcomes, None
     log.info("all hard data-quality checks passed")
     return outcomes, low_vote_warnings(facts, threshold)
 
 
-def credit_quality_gate(credited: DataFrame, name_basics: DataFrame) -> DataFrame:
+def credit_quality_gate(credited: DataFrame, name_basics: DataFrame, raise_on_failure: bool = True) -> DataFrame:
     """Fail if any credited person id has no people row; return the outcome row."""
     outcome = check_credits_resolve(credited, name_basics).cache()
-    enforce(outcome, ["credits_resolve"])
+    enforce(outcome, ["credits_resolve"], raise_on_failure)
     return outcome
 
 

@@ -73,12 +73,10 @@ def _findings_sql() -> str:
 
     pieces = [
         part(a.EARLY_LATE_FIXED_SQL, "early_late_fixed", "part_of_season", ["avg_rating", "episode_count"]),
-        part(a.EARLY_LATE_MIDPOINT_SQL, "early_late_midpoint", "part_of_season", ["avg_rating", "episode_count"]),
         part(a.LOWEST_VOTE_EPISODES_SQL, "lowest_vote_episodes", "episode_id", ["rating", "votes"]),
         part(a.SEASON_AVERAGES_SQL, "season_averages", "season", ["avg_rating", "episode_count"]),
         part(a.SEASON_VOLATILITY_SQL, "season_volatility", "season", ["rating_stddev", "episode_count"]),
         part(a.VOTES_RATING_CORRELATION_SQL, "votes_rating_correlation", None, ["r"]),
-        part(a.PREMIERE_VS_FINALE_SQL, "premiere_vs_finale", "episode_type", ["avg_rating", "episode_count"]),
         part(a.SEASON_RATING_OUTLIERS_SQL, "season_rating_outliers", "episode_id", ["rating", "z_score"]),
         part(a.OVERALL_TREND_SQL, "overall_trend", None, ["r"]),
         part(a.VOTES_PER_SEASON_SQL, "votes_per_season", "season", ["avg_votes", "episode_count"]),
@@ -88,8 +86,10 @@ def _findings_sql() -> str:
     return " UNION ALL ".join(pieces)
 
 
+# Ten of the twelve sections; early_late_midpoint and premiere_vs_finale have no SQL.
 FINDINGS_SQL = _findings_sql()
 
+
 def _row_counts_sql() -> str:
     from episodic.operators.extract import STAGES_CTE
 

@@ -9,6 +9,7 @@ the credit gate decides only after the hard gate passes.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.operators import extract, quality, report
-from episodic.operators.facts import episode_facts, rolling_rating
+from episodic.operators.facts import episode_facts, in_watch_order, rolling_rating
 from episodic.plans.stages import requested_series_ids
 from episodic.sources.stages import StageStore, export_all, write_complete
 from episodic.sources.tables import Dumps
@@ -56,11 +57,22 @@ def transform_stage(store: StageStore, size: int = 5) -> DataFrame:
     """Store the facts and rolling stages from the stored episodes and ratings."""
     episodes = store.stage("episodes", _missing("episodes"))
     ratings = store.stage("ratings", _missing("ratings"))
-    facts = store.stage("facts", lambda: episode_facts(episodes, ratings))
+    facts = store.stage("facts", lambda: in_watch_order(episode_facts(episodes, ratings)))
     store.stage("rolling", lambda: rolling_rating(facts, size))
     return _counts(store.spark, store, ["facts", "rolling"])
 
 
+def selection_root(work_root: str, ids: list[str] | None, year: int | None) -> str:
+    """Where the stages of a selection go: each narrower one has a folder of its own.
+
+    So a run with other ``ids`` or another ``year`` never reuses stages of this one.
+    """
+    if ids is None and year is None:
+        return work_root
+    chosen = repr((sorted(set(ids)) if ids is not None else None, year))
+    return f"{work_root.rstrip('/')}/selection-{hashlib.sha256(chosen.encode()).hexdigest()[:16]}"
+
+
 def _missing(name: str):
     def fail() -> DataFrame:
         raise RuntimeError(f"stage '{name}' has not been built yet")
@@ -93,7 +105,7 @@ def build_catalogue(dumps: Dumps, work_root: str, out_dir: str, ids: Iterable[st
     """
     spark = dumps.title_basics.sparkSession
     ids = list(ids) if ids is not None else None
-    store = StageStore(spark, work_root)
+    store = StageStore(spark, selection_root(work_root, ids, year))
     extract_titles(dumps, store, ids, year)
     extract_credits(dumps, store)
     transform_stage(store)
@@ -115,7 +127,7 @@ def build_catalogue(dumps: Dumps, work_root: str, out_dir: str, ids: Iterable[st
         failed = [rows["credits_resolve"]["message"]]
     if failed:
         error = "; ".join(failed)
-        log.error("data quality validation failed: %s", error)
+        log.error("gate closed: %s", error)
         if raise_on_failure:
             raise quality.ValidationError(error)
         return CatalogueRun(checks, error)

@@ -215,6 +215,12 @@ def person_career(spark: SparkSession, folder: str) -> DataFrame:
     return people_ops.person_career(s.directors, s.writers, s.facts, s.series)
 
 
+def director_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of each director's episodes around their season means."""
+    s = _stages(spark, folder)[1]
+    return people_ops.director_consistency(s.directors, s.facts, s.people)
+
+
 def director_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating lift of each director's episodes over their own season's mean."""
     s = _stages(spark, folder)[1]
@@ -261,15 +267,23 @@ def low_vote_warnings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gate_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """The hard gate's four outcome rows, reported instead of raised."""
+    """Run the hard gate and return its four outcome rows.
+
+    A failure is logged as one error and not raised.  Low-vote warnings are
+    written to a scratch location, and only after a pass.
+    """
     s = _stages(spark, folder)[1]
-    return quality.hard_checks(s.facts, s.requested_ids, s.series, s.episodes, s.ratings)
+    outcomes, warnings = quality.quality_gate(s.facts, s.requested_ids, s.series, s.episodes, s.ratings,
+                                              raise_on_failure=False)
+    if warnings is not None:
+        stages_io.write_complete(warnings, scratch_location(spark, "low-vote-warnings"))
+    return outcomes
 
 
 def credit_gate_outcome(spark: SparkSession, folder: str) -> DataFrame:
-    """The credit gate's outcome row, reported instead of raised."""
+    """Run the credit gate and return its outcome row; a failure is logged and not raised."""
     dumps, s = _stages(spark, folder)
-    return quality.check_credits_resolve(s.credited, dumps.name_basics)
+    return quality.credit_quality_gate(s.credited, dumps.name_basics, raise_on_failure=False)
 
 
 # Reports.
@@ -335,7 +349,7 @@ def rating_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def materialize_once(spark: SparkSession, folder: str) -> DataFrame:
     """Store the facts stage once and return the stored rows."""
     location = scratch_location(spark, "facts-stage")
-    return materialize(_stages(spark, folder)[1].facts, location)
+    return materialize(facts_ops.in_watch_order(_stages(spark, folder)[1].facts), location)
 
 
 def export_parquet(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,7 +361,7 @@ def export_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def export_all(spark: SparkSession, folder: str) -> DataFrame:
     """Export facts and rolling under a fresh folder; report name, path and rows."""
     facts = _stages(spark, folder)[1].facts
-    return stages_io.export_all({"facts": facts, "rolling": facts_ops.rolling_rating(facts)},
+    return stages_io.export_all({"facts": facts_ops.in_watch_order(facts), "rolling": facts_ops.rolling_rating(facts)},
                                 scratch_location(spark, "exports"))
 
 

@@ -8,12 +8,10 @@ in the same job that reads it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.sources.stages import filesystem_path, write_complete
+from episodic.sources.stages import filesystem_path, is_complete, write_complete
 
 RATING_TABLE_COLUMNS = ["title_id", "rating", "votes"]
 
@@ -34,8 +32,15 @@ def upsert(stored: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def merge_ratings(spark: SparkSession, location: str, delivery: DataFrame) -> DataFrame:
-    """Merge ``delivery`` into the ratings table stored at ``location``, in place."""
-    staging = f"{location.rstrip('/')}.merge-{uuid.uuid4().hex[:12]}"
+    """Merge ``delivery`` into the ratings table stored at ``location``, in place.
+
+    The merged rows are first written beside the table, as ``<location>.merged``,
+    and that copy goes once the table is complete.  A merge that stopped while it replaced the table left that
+    copy complete, so the next merge starts from it and nothing is lost.
+    """
+    staging = f"{location.rstrip('/')}.merged"
+    if not is_complete(spark, location):
+        write_complete(spark.read.parquet(staging), location)
     write_complete(upsert(spark.read.parquet(location), delivery), staging)
     write_complete(spark.read.parquet(staging), location)
     path, fs = filesystem_path(spark, staging)

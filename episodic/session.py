@@ -15,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -38,7 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage that
     every executor and the driver can reach.  Only when the session has none
-    (a local run or a test) is a fresh private folder created and registered.
+    (a local run or a test) is a fresh private folder created and registered;
+    on a cluster that is an error, as executors can't share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -46,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to storage that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="episodic-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

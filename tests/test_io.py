@@ -104,3 +104,13 @@ def test_convert_dumps_once(spark, scratch):
     assert spark.read.parquet(os.path.join(out, "title_ratings")).schema == TITLE_RATINGS
     os.remove(path)  # the test's own input; a complete conversion is not reread
     assert convert_dumps(spark, {"title_ratings": path}, out).collect()[0].row_count == 2
+
+
+def test_inferred_types_keep_text_as_it_stands(spark, scratch):
+    path = os.path.join(scratch, "dump.tsv")
+    with open(path, "w") as file:
+        file.write("month\tflag\tcode\tcount\tscore\tnothing\n2004-05\tTRUE\t007\t-12\t7.5\t\\N\n"
+                   "2004-06\tfalse\t12\t\\N\tNaN\t\\N\n")
+    table = read_tsv_inferred(spark, path)
+    assert [kind for _, kind in table.dtypes] == ["string", "string", "string", "bigint", "double", "string"]
+    assert [tuple(row)[:4] for row in table.collect()] == [("2004-05", "TRUE", "007", -12), ("2004-06", "false", "12", None)]
