@@ -92,7 +92,7 @@ def fit_languages(labelled: DataFrame, sample: int = 400, clusters: int = 3) ->
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_similarity: float = 0.2,
-                       half_length: int = 150) -> DataFrame:
+                       half_length: int = 600) -> DataFrame:
     """Nearest language for every row of ``docs(doc_id, text)``.
 
     Returns doc_id, lang_pred, score (cosine to the nearest centroid) and
