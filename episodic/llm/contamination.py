@@ -90,8 +90,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
                .select("doc_id", F.col("at.start").alias("start"), F.col("at.length").alias("length"),
                        F.slice("words", F.col("at.start") + 1, F.col("at.length")).alias("words"))
                .where(enough).distinct()
-               .withColumn("shingles", _weighted_shingles("0", f"size(words) - {SHINGLE}")).drop("words")
-               .withColumn("fingerprint", F.expr(FINGERPRINT)))
+               .withColumn("shingles", _weighted_shingles("0", f"size(words) - {SHINGLE}")).drop("words"))
+    # Each step is stored, or Spark would work out a fingerprint again wherever it is used.
+    windows = stored(stored(windows, "window-shingles").withColumn("fingerprint", F.expr(FINGERPRINT)),
+                     "window-fingerprints")
     keyed = windows.withColumn("key", F.explode(_block_keys()))
     flipped = F.explode(F.array(*[F.lit(mask) for mask in FLIPS])).alias("flip")
     index = stored(items.select("item_id", "length", F.col("shingles").alias("item_shingles"),
