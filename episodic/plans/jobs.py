@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.operators import (analysis, approx, audit, components, facts as facts_ops, model,
+from episodic.operators import (analysis, approx, audit, components, deliveries, facts as facts_ops, model,
                                 people as people_ops, quality, report)
 from episodic.plans import catalogue
+from episodic.plans.merge import merge_ratings, store_ratings
 from episodic.plans.stages import Stages, derive_stages
 from episodic.session import scratch_location
 from episodic.sources import stages as stages_io
@@ -344,6 +345,25 @@ def rating_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return audit.quarantine_ratings(load_dumps(spark, folder).title_ratings, f"{root}/clean", f"{root}/quarantine")
 
 
+# Dated rating deliveries, ``<folder>/rating_deliveries.parquet``.
+
+def _delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.delivery_lines(spark.read.parquet(f"{folder}/rating_deliveries.parquet"))
+
+
+def dated_ratings_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the ratings dump and merge the dated deliveries into it; each title's newest line wins."""
+    location = scratch_location(spark, "dated-ratings")
+    undated = F.lit(None).cast("timestamp_ntz").alias("delivered_at")
+    store_ratings(load_dumps(spark, folder).title_ratings, location, undated)
+    return merge_ratings(spark, location, _delivery_lines(spark, folder), deliveries.upsert_newest)
+
+
+def rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a title's delivered rating and votes stayed the same."""
+    return deliveries.rating_history(_delivery_lines(spark, folder))
+
+
 # Stored stages and exports (written under the session's checkpoint folder).
 
 def materialize_once(spark: SparkSession, folder: str) -> DataFrame:

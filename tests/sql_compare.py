@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-DUMPS = ["title_basics", "title_episode", "title_ratings", "title_crew", "name_basics"]
+DUMPS = ["title_basics", "title_episode", "title_ratings", "title_crew", "name_basics", "rating_deliveries"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
