@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame; ``run``
 writes it to the shared scratch folder, and the next stage starts from there.
-All stages but the last return the columns of ``docs``.  NULL doc_ids pass
-every filter that decides by doc_id.
+All stages but the last return the columns of ``docs``.  Rows with a
+NULL doc_id pass every filter that decides by doc_id, and are mixed like others.
 """
 
 from __future__ import annotations
@@ -41,8 +41,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the mix takes, with the number of copies in ``copies``."""
-    copies = mixing.mix_documents(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    return docs.drop("copies").join(copies, "doc_id")
+    mixed = mixing.mix_documents(docs.drop("copies"), whole_rows=True)
+    return mixed.where("copies > 0").select("row.*", "copies")
 
 
 STAGES = [

@@ -41,7 +41,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), max_c
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int = 3,
-                  short_text: int = 100, seed: int = 0) -> DataFrame:
+                  short_text: int = 100, seed: int = 0, whole_rows: bool = False) -> DataFrame:
     """How often the mix takes each document of ``docs(doc_id, source, text)``.
 
     A source whose target is m times its size gives floor(m) whole copies of
@@ -59,13 +59,16 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_cop
     repeat a doc_id are taken or left together.  NULL and empty texts have size
     0 and are never taken.  A NULL source counts as a source of its own.
 
-    Returns doc_id, source, size, source_size, target, copies, taken.
+    Returns doc_id, source, size, source_size, target, copies, taken, and with
+    ``whole_rows`` a struct ``row`` of all columns of ``docs``, which saves
+    joining the result to the documents again.
     """
+    kept = [F.struct("*").alias("row")] if whole_rows else []
     uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53)))
     weight = F.col("size") / (F.col("size") + F.lit(float(short_text)))
     ratio = uniform / (1 - uniform) / weight
     sized = stored(
-        docs.select(F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size"))
+        docs.select(F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size"), *kept)
         .withColumn("place", F.when(F.col("size") > 0, ratio / (1 + ratio)) * BUCKETS)
         .withColumn("bucket", F.least(F.floor("place"), F.lit(BUCKETS - 1)).cast("int"))
         .withColumn("part", F.least(F.floor((F.col("place") - F.col("bucket")) * BUCKETS), F.lit(BUCKETS - 1))
@@ -74,7 +77,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_cop
 
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_copies)
-    whole = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))  # a source may have no words
     targets = stored(targets.withColumn("whole", whole.cast("int"))
                      .withColumn("open", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets")
 
@@ -108,4 +111,4 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_cop
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce(in_sample, F.lit(False)).cast("int")).otherwise(0)
     return (same_source(sized, cuts).withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
-                    (F.col("size") * F.col("copies")).alias("taken")))
+                    (F.col("size") * F.col("copies")).alias("taken"), *(["row"] if whole_rows else [])))

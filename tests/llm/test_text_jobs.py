@@ -186,6 +186,15 @@ def test_mix_comes_near_its_targets(spark, data_dir, odd):
         assert sorted(rows, key=str) == sorted(mixing.mix_documents(table.repartition(3)).collect(), key=str)
 
 
+def test_the_mix_keeps_rows_apart_that_share_an_id(spark):
+    rows = [(None, "a", "one two three"), (None, "b", "four five"), (1, "a", "six"), (1, "b", "seven eight"), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").selectExpr("*", "'x' AS copies", "1 AS size")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    expected = [(row.doc_id, row.source, row.copies) for row in mixing.mix_documents(docs).where("copies > 0").collect()]
+    assert sorted(map(str, expected)) == sorted(str((row.doc_id, row.source, row.copies)) for row in mixed.collect())
+    assert mixed.columns == ["doc_id", "source", "text", "size", "copies"] and None in {row[0] for row in expected}
+
+
 def test_odd_and_empty_tables_pass_every_stage(spark, data_dir, odd):
     folder = os.path.join(data_dir, "sf0.001")
     for table in (odd, odd.limit(0)):
