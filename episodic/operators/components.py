@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 def _hop(credits: DataFrame, labels: DataFrame) -> DataFrame:
     """Each person takes the smallest label among people sharing an episode with it."""
-    per_episode = credits.join(labels, "person_id").groupBy("episode_id").agg(F.min("label").alias("ep_label"))
+    per_episode = join_on_group(credits, labels, ["person_id"]).groupBy("episode_id").agg(F.min("label").alias("ep_label"))
     reached = credits.join(per_episode, "episode_id").groupBy("person_id").agg(F.min("ep_label").alias("cand"))
     return labels.join(reached, "person_id", "left").select(
         "person_id", F.least("label", F.coalesce("cand", "label")).alias("label"))

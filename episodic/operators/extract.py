@@ -110,6 +110,15 @@ def credited_people(directors: DataFrame, writers: DataFrame) -> DataFrame:
     return directors.select("person_id").union(writers.select("person_id")).distinct()
 
 
+def all_people(name_basics: DataFrame) -> DataFrame:
+    """Every people row under library column names.
+
+    Joining credits to these gives the same rows as joining them to
+    :func:`select_people`, without first building the set of credited ids.
+    """
+    return _renamed(name_basics, PEOPLE_COLUMNS)
+
+
 def select_people(name_basics: DataFrame, credited: DataFrame) -> DataFrame:
     """People rows of the credited ids: id and name, unchanged."""
     return _renamed(name_basics, PEOPLE_COLUMNS).join(credited.select("person_id"), "person_id", "left_semi")

@@ -23,6 +23,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from episodic.functions.stats import join_on_group
+from episodic.session import checkpoint_root
+
 # Pseudo-rows of the catalogue mean added to every series mean.
 SERIES_SHRINKAGE = 3.0
 
@@ -53,7 +56,7 @@ def _credit_prior(credits: DataFrame, labels: DataFrame, name: str) -> DataFrame
     labelled_pairs = pairs.join(labels.select("episode_id", "label"), "episode_id")
     per_person = labelled_pairs.groupBy("person_id").agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
     own = pairs.join(labels.select("episode_id", "label"), "episode_id", "left")
-    prior = own.join(per_person, "person_id", "left").select(
+    prior = join_on_group(own, per_person, ["person_id"], "left").select(
         "episode_id", _leave_one_out("_s", "_n", F.col("label"),
                                      F.when(F.col("label").isNotNull(), F.lit(1))).alias("_p"))
     return prior.groupBy("episode_id").agg(F.avg("_p").alias(f"{name}_prior"),
@@ -68,15 +71,15 @@ def episode_features(episodes: DataFrame, facts: DataFrame, directors: DataFrame
     series_sums = labels.groupBy("series_id").agg(F.sum("label").alias("_ss"), F.count(F.lit(1)).alias("_sn"))
     series_votes = (facts.where(F.col("votes") > 0).groupBy("series_id")
                     .agg(F.avg(F.log1p(F.col("votes").cast("double"))).alias("_series_log_votes")))
+    series_figures = series_sums.join(series_votes, "series_id", "full")
     season_len = eps.groupBy("series_id", "season").agg(F.max("episode").alias("_season_len"))
     own = labels.select("episode_id", "label")
     # The catalogue mean is one number, fetched as a scalar and used as a literal.
     overall = labels.agg(F.avg("label")).first()[0]
-    rows = (eps.join(own, "episode_id", "left")
+    rows = (join_on_group(eps, series_figures, ["series_id"], "left")
+            .join(own, "episode_id", "left")
             .withColumn("_g", F.lit(overall if overall is not None else 5.5))
             .join(votes, "episode_id", "left")
-            .join(series_sums, "series_id", "left")
-            .join(series_votes, "series_id", "left")
             .join(season_len, ["series_id", "season"], "left")
             .join(_credit_prior(directors, labels, "director"), "episode_id", "left")
             .join(_credit_prior(writers, labels, "writer"), "episode_id", "left"))
@@ -126,7 +129,9 @@ def train_rating_model(episodes: DataFrame, facts: DataFrame, directors: DataFra
                        labels: DataFrame | None = None) -> RatingModel:
     """Fit on ``labels`` (default: every usable rating) and keep the feature rows."""
     labels = labels if labels is not None else valid_labels(facts)
-    features = episode_features(episodes, facts, directors, writers, labels)
+    # Fitting reads the features many times and scoring once more, so they are worked out once.
+    checkpoint_root(facts.sparkSession)
+    features = episode_features(episodes, facts, directors, writers, labels).checkpoint(eager=True)
     return RatingModel(fit_rating_model(features), features)
 
 

@@ -40,7 +40,7 @@ def _mean():
 
 
 def person_ratings(credits: DataFrame, facts: DataFrame, people: DataFrame, min_episodes: int = 3,
-                   by: str = "name") -> DataFrame:
+                   by: str = "name", in_order: bool = True) -> DataFrame:
     """Credit count and mean rating per person in each series, best first.
 
     ``by="name"`` groups by credited name, so namesakes merge (NULL names form
@@ -54,8 +54,8 @@ def person_ratings(credits: DataFrame, facts: DataFrame, people: DataFrame, min_
         F.max("_nan").alias("_nan"))
     result = grouped.where(F.col("episode_count") >= F.lit(min_episodes)).select(
         "series_id", by, "episode_count", _mean().alias("avg_rating"))
-    return result.orderBy(F.col("series_id").asc_nulls_last(), F.col("avg_rating").desc_nulls_last(),
-                          F.col(by).asc_nulls_last())
+    return result if not in_order else result.orderBy(
+        F.col("series_id").asc_nulls_last(), F.col("avg_rating").desc_nulls_last(), F.col(by).asc_nulls_last())
 
 
 def director_ratings(directors: DataFrame, facts: DataFrame, people: DataFrame,

@@ -26,35 +26,59 @@ class ValidationError(Exception):
     """A hard data-quality check failed; the message names every failure."""
 
 
-def _outcome(aggregated: DataFrame, name: str, violations: Column, message: Column,
-             severity: str = "hard") -> DataFrame:
+def _outcome_row(name: str, violations: Column, message: Column, severity: str = "hard") -> Column:
     v = violations.cast("long")
-    return aggregated.select(
+    return F.struct(
         F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), v.alias("violations"),
         (v == 0).alias("passed"), F.when(v != 0, message).alias("message"))
 
 
+def _outcome(aggregated: DataFrame, name: str, violations: Column, message: Column) -> DataFrame:
+    return aggregated.select(F.inline(F.array(_outcome_row(name, violations, message))))
+
+
+# A check of the facts: the figures it needs, and the outcome row made of them.
+FactCheck = tuple[list[Column], Column]
+
+
+def _rating_range(low: float = 1.0, high: float = 10.0) -> FactCheck:
+    outside = F.count_if((F.col("rating") < F.lit(low)) | (F.col("rating") > F.lit(high)))
+    return [outside.alias("outside")], _outcome_row(
+        "rating_range", F.col("outside"),
+        F.format_string("%d row(s) have averageRating outside [1, 10]", F.col("outside")))
+
+
+def _unique_ids() -> FactCheck:
+    figures = [F.count(F.lit(1)).alias("total"), F.count_distinct("episode_id").alias("distinct")]
+    return figures, _outcome_row(
+        "unique_ids", F.col("total") - F.col("distinct"),
+        F.format_string("facts has %d rows but only %d distinct episode ids", F.col("total"), F.col("distinct")))
+
+
+def _positive_votes() -> FactCheck:
+    return [F.count_if(F.col("votes") <= 0).alias("voteless")], _outcome_row(
+        "positive_votes", F.col("voteless"),
+        F.format_string("%d row(s) have non-positive numVotes", F.col("voteless")))
+
+
+def _in_one_pass(facts: DataFrame, *checks: FactCheck) -> DataFrame:
+    figures = facts.agg(*[figure for needed, _ in checks for figure in needed])
+    return figures.select(F.inline(F.array(*[outcome for _, outcome in checks])))
+
+
 def check_rating_range(facts: DataFrame, low: float = 1.0, high: float = 10.0) -> DataFrame:
     """Count fact rows rated below ``low`` or above ``high`` (NaN counts as above)."""
-    bad = F.count_if((F.col("rating") < F.lit(low)) | (F.col("rating") > F.lit(high)))
-    agg = facts.agg(bad.alias("n"))
-    return _outcome(agg, "rating_range", F.col("n"),
-                    F.format_string("%d row(s) have averageRating outside [1, 10]", F.col("n")))
+    return _in_one_pass(facts, _rating_range(low, high))
 
 
 def check_unique_ids(facts: DataFrame) -> DataFrame:
     """The facts must hold each episode id once."""
-    agg = facts.agg(F.count(F.lit(1)).alias("total"), F.count_distinct("episode_id").alias("distinct"))
-    return _outcome(agg, "unique_ids", F.col("total") - F.col("distinct"),
-                    F.format_string("facts has %d rows but only %d distinct episode ids",
-                                    F.col("total"), F.col("distinct")))
+    return _in_one_pass(facts, _unique_ids())
 
 
 def check_positive_votes(facts: DataFrame) -> DataFrame:
     """Count fact rows with zero or negative votes (NULL passes)."""
-    agg = facts.agg(F.count_if(F.col("votes") <= 0).alias("n"))
-    return _outcome(agg, "positive_votes", F.col("n"),
-                    F.format_string("%d row(s) have non-positive numVotes", F.col("n")))
+    return _in_one_pass(facts, _positive_votes())
 
 
 def check_table_sizes(requested_ids: DataFrame, series: DataFrame, episodes: DataFrame, ratings: DataFrame,
@@ -110,16 +134,8 @@ def low_vote_warnings(facts: DataFrame, threshold: int = 1000) -> DataFrame:
 def hard_checks(facts: DataFrame, requested_ids: DataFrame, series: DataFrame, episodes: DataFrame,
                 ratings: DataFrame) -> DataFrame:
     """The four hard checks on the facts, one outcome row each, in gate order."""
-    outcomes = [
-        check_rating_range(facts),
-        check_unique_ids(facts),
-        check_positive_votes(facts),
-        check_table_sizes(requested_ids, series, episodes, ratings, facts),
-    ]
-    result = outcomes[0]
-    for o in outcomes[1:]:
-        result = result.unionByName(o)
-    return result
+    return (_in_one_pass(facts, _rating_range(), _unique_ids(), _positive_votes())
+            .unionByName(check_table_sizes(requested_ids, series, episodes, ratings, facts)))
 
 
 def failures(outcomes: DataFrame, order: Sequence[str] | None = None) -> list[str]:

@@ -28,22 +28,25 @@ def findings(facts: DataFrame, directors: DataFrame, writers: DataFrame, people:
     if materialize:
         checkpoint_root(facts.sparkSession)
         facts = facts.checkpoint(eager=True)
+    # Nothing here is sorted, as the union would lose the order anyway.
+    seasons = analysis.season_figures(facts)
     parts = [
         _long(analysis.early_late_fixed(facts), "early_late_fixed", "part_of_season", ["avg_rating", "episode_count"]),
         _long(analysis.early_late_midpoint(facts), "early_late_midpoint", "part_of_season",
               ["avg_rating", "episode_count"]),
-        _long(analysis.lowest_vote_episodes(facts), "lowest_vote_episodes", "episode_id", ["rating", "votes"]),
-        _long(analysis.season_averages(facts), "season_averages", "season", ["avg_rating", "episode_count"]),
-        _long(analysis.season_volatility(facts), "season_volatility", "season", ["rating_stddev", "episode_count"]),
+        _long(analysis.lowest_vote_episodes(facts, in_order=False), "lowest_vote_episodes", "episode_id", ["rating", "votes"]),
+        _long(seasons, "season_averages", "season", ["avg_rating", "episode_count"]),
+        _long(seasons, "season_volatility", "season", ["rating_stddev", "episode_count"]),
         _long(analysis.votes_rating_correlation(facts), "votes_rating_correlation", None, ["r"]),
         _long(analysis.premiere_vs_finale(facts), "premiere_vs_finale", "episode_type",
               ["avg_rating", "episode_count"]),
-        _long(analysis.season_rating_outliers(facts), "season_rating_outliers", "episode_id", ["rating", "z_score"]),
+        _long(analysis.season_rating_outliers(facts, in_order=False), "season_rating_outliers", "episode_id",
+              ["rating", "z_score"]),
         _long(analysis.overall_trend(facts), "overall_trend", None, ["r"]),
-        _long(analysis.votes_per_season(facts), "votes_per_season", "season", ["avg_votes", "episode_count"]),
-        _long(people_ops.director_ratings(directors, facts, people), "director_ratings", "name",
+        _long(seasons, "votes_per_season", "season", ["avg_votes", "episode_count"]),
+        _long(people_ops.person_ratings(directors, facts, people, in_order=False), "director_ratings", "name",
               ["episode_count", "avg_rating"]),
-        _long(people_ops.writer_ratings(writers, facts, people), "writer_ratings", "name",
+        _long(people_ops.person_ratings(writers, facts, people, in_order=False), "writer_ratings", "name",
               ["episode_count", "avg_rating"]),
     ]
     result = parts[0]

@@ -195,19 +195,19 @@ def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def director_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Credit count and mean rating per director name in each series (3+ credits)."""
     s = _stages(spark, folder)[1]
-    return people_ops.director_ratings(s.directors, s.facts, s.people)
+    return people_ops.director_ratings(s.directors, s.facts, s.names)
 
 
 def writer_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Credit count and mean rating per writer name in each series (3+ credits)."""
     s = _stages(spark, folder)[1]
-    return people_ops.writer_ratings(s.writers, s.facts, s.people)
+    return people_ops.writer_ratings(s.writers, s.facts, s.names)
 
 
 def person_ratings_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue-wide figures per role and person id, namesakes kept apart."""
     s = _stages(spark, folder)[1]
-    return people_ops.person_ratings_by_id(s.directors, s.writers, s.facts, s.people)
+    return people_ops.person_ratings_by_id(s.directors, s.writers, s.facts, s.names)
 
 
 def person_career(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,13 +219,13 @@ def person_career(spark: SparkSession, folder: str) -> DataFrame:
 def director_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Spread of each director's episodes around their season means."""
     s = _stages(spark, folder)[1]
-    return people_ops.director_consistency(s.directors, s.facts, s.people)
+    return people_ops.director_consistency(s.directors, s.facts, s.names)
 
 
 def director_lift(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating lift of each director's episodes over their own season's mean."""
     s = _stages(spark, folder)[1]
-    return people_ops.director_lift(s.directors, s.facts, s.people)
+    return people_ops.director_lift(s.directors, s.facts, s.names)
 
 
 def credited_namesakes(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +292,7 @@ def credit_gate_outcome(spark: SparkSession, folder: str) -> DataFrame:
 def findings(spark: SparkSession, folder: str) -> DataFrame:
     """All twelve analyses as one long table per series: the data behind the report."""
     s = _stages(spark, folder)[1]
-    return report.findings(s.facts, s.directors, s.writers, s.people)
+    return report.findings(s.facts, s.directors, s.writers, s.names)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -437,7 +437,9 @@ def stream_season_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Season means kept current while the folder's rating lines stream in."""
     root = scratch_location(spark, "stream-seasons")
     lines = streams.read_deliveries(spark, folder, streams.RATING_LINE_SCHEMA, "title_ratings.parquet")
-    streams.keep_season_averages(lines, _stages(spark, folder)[1].episodes, f"{root}/season_averages",
+    # Stored once, or every micro-batch would derive the links again.
+    episodes = materialize(_stages(spark, folder)[1].episodes, f"{root}/episodes")
+    streams.keep_season_averages(lines, episodes, f"{root}/season_averages",
                                  f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/season_averages")
 
@@ -446,7 +448,9 @@ def stream_low_vote_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Low-vote warnings emitted while the folder's rating lines stream in."""
     root = scratch_location(spark, "stream-warnings")
     lines = streams.read_deliveries(spark, folder, streams.RATING_LINE_SCHEMA, "title_ratings.parquet")
-    streams.emit_low_vote_warnings(lines, _stages(spark, folder)[1].episodes, f"{root}/warnings",
+    # Stored once, or every micro-batch would derive the links again.
+    episodes = materialize(_stages(spark, folder)[1].episodes, f"{root}/episodes")
+    streams.emit_low_vote_warnings(lines, episodes, f"{root}/warnings",
                                    f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/warnings")
 

@@ -26,6 +26,7 @@ class Stages:
     writers: DataFrame
     credited: DataFrame
     people: DataFrame
+    names: DataFrame  # everyone's id and name, for joins from credited ids
 
 
 def requested_series_ids(dumps: Dumps, ids: Iterable[str] | None = None) -> DataFrame:
@@ -49,4 +50,4 @@ def derive_stages(dumps: Dumps, ids: Iterable[str] | None = None, year: int | No
     credited = extract.credited_people(directors, writers)
     people = extract.select_people(dumps.name_basics, credited)
     return Stages(requested_series_ids(dumps, ids), series, episodes, ratings, facts, directors, writers,
-                  credited, people)
+                  credited, people, extract.all_people(dumps.name_basics))
