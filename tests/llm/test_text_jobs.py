@@ -1,6 +1,7 @@
 """The text operators against plain Python, on the test tables and on odd rows."""
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -160,6 +161,22 @@ def test_shared_passages(spark):
         assert text[row.start_byte:row.end_byte] in passage + " end" and row.first == (row.doc_id == 1)
 
 
+def test_one_copy_of_every_shared_passage_stays(spark):
+    """Made-up texts over few words, so that short pieces recur everywhere, with passages of 50 to 60 words in three of them."""
+    rng = random.Random(5)
+    made = lambda size: [rng.choice(["to", "of", "wh", "n", "and", "stone", "river", "lantern", "meadow", "harbour"]) for _ in range(size)]
+    texts, planted = [made(60) for _ in range(300)], [made(rng.randint(50, 60)) for _ in range(150)]
+    for number, passage in enumerate(planted):
+        # Every second passage adjoins the one before it.
+        for doc in {(number // 2 * 7 + 40 * k + number % 2 * k) % 300 for k in range(3)}:
+            texts[doc] += passage + (made(5) if number % 2 else [])
+    docs = spark.createDataFrame([(n, " ".join(words)) for n, words in enumerate(texts)], "doc_id long, text string")
+    left = {n: " ".join(words) for n, words in enumerate(texts)}
+    for row in sorted(repeated_passages.repeated_passages(docs).where("NOT first").collect(), key=lambda r: -r.start_byte):
+        left[row.doc_id] = left[row.doc_id][:row.start_byte] + "|" + left[row.doc_id][row.end_byte:]
+    assert {sum(text.count(" ".join(passage)) for text in left.values()) for passage in planted} == {1}
+
+
 def test_token_lengths_answer_every_limit(docs, odd):
     for table in both(docs, odd):
         lengths = token_lengths.encoded_lengths(table)
