@@ -1,14 +1,14 @@
-"""Find licence notices: fixed phrases, and text blocks that contain most of a notice."""
+"""Find licence notices: fixed phrases, and runs of words that contain most of a notice."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from episodic.llm.common import NOT_A_WORD, ascii_lower, stored
+from episodic.llm.common import NOT_A_WORD, ascii_lower
 
 # Phrases that name a licence, with its label.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
@@ -25,6 +25,9 @@ NOTICES = (
     ("subject to the terms of the mozilla public license", "mpl"),
 )
 
+# Words that tell one licence from another; a notice is never found without its own.
+NAMES = frozenset(("mit", "apache", "gnu", "cc", "nc", "sa", "mozilla"))
+
 
 def _spaced(text: Column) -> Column:
     """Words of a lower-cased text, each with one blank before it and one after the last."""
@@ -58,45 +61,51 @@ def phrase_places(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES)
 
 def notice_blocks(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
                   containment: float = 0.85) -> DataFrame:
-    """Every line that contains at least ``containment`` of a notice's distinct words.
+    """Notices of which a run of words has at least ``containment`` of the distinct words, and every name.
+
+    A run is as long as the notice and a little longer, as some words may be
+    added.  It goes across line breaks, so wrapped notices are found.
 
-    An exact set-similarity join.  Words are ordered by the number of lines that
-    have them, over all documents, rarest first.  A line can only reach the
-    threshold if it shares one of the notice's few rarest words (prefix filter),
-    has enough of the notices' words at all (length filter), and still has enough
-    of them after the first shared one (positional filter).  The lines that pass
-    are compared in full.
+    A run that reaches the threshold has at least one of a notice's anchors: a
+    word it can't do without, or so many words that it can't lack them all.
+    Only the surroundings of anchors are compared.
 
-    Returns doc_id, block (line number from 0), notice, label, containment.
+    Returns doc_id, notice, label and containment, once for each anchor that has
+    the notice near it.
     """
-    wanted = [(number, sorted(set(text.split())), label) for number, (text, label) in enumerate(notices)]
-    needed = {number: math.ceil(containment * len(words) - 1e-9) for number, words, _ in wanted}
-    vocabulary = F.array(*[F.lit(word) for word in sorted({word for _, words, _ in wanted for word in words})])
-    lines = docs.select("doc_id", F.posexplode(F.split(ascii_lower(F.col("text")), "\n")).alias("block", "line"))
-    # Words that no notice has can't add to an overlap.
-    blocks = stored(lines.select("doc_id", "block", F.array_intersect(F.split("line", NOT_A_WORD), vocabulary)
-                                 .alias("words"))
-                    .where(F.size("words") > 0), "notice-words")
-    rarity = blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("lines"))
-
-    spark = docs.sparkSession
-    tokens = spark.createDataFrame([(number, word, len(words), needed[number], label)
-                                    for number, words, label in wanted for word in words],
-                                   "notice int, word string, size int, needed int, label string")
-    order = Window.partitionBy("notice").orderBy(F.coalesce("lines", F.lit(0)), "word")
-    ranked = tokens.join(rarity, "word", "left").withColumn("place", F.row_number().over(order))
-    prefix = stored(ranked.where(F.col("place") <= F.col("size") - F.col("needed") + 1), "notice-prefixes")
-
-    candidates = (blocks.where(F.size("words") >= min(needed.values()))
-                  .select("doc_id", "block", "words", F.explode("words").alias("word"))
-                  .join(prefix, "word")
-                  .where((F.size("words") >= F.col("needed"))
-                         & (F.col("size") - F.col("place") + 1 >= F.col("needed"))))
-    whole = F.create_map(*[part for number, words, _ in wanted
-                           for part in (F.lit(number), F.array(*[F.lit(word) for word in words]))])
-    overlap = F.size(F.array_intersect("words", whole[F.col("notice")]))
-    return (candidates.where(overlap >= F.col("needed"))
-            .select("doc_id", "block", "notice", "label", (overlap / F.col("size")).alias("containment")).distinct())
+    wanted, anchors, reach = [], set(), 0
+    for number, (text, label) in enumerate(notices):
+        words = sorted(set(text.split()), key=lambda word: (-len(word), word))
+        needed = math.ceil(containment * len(words) - 1e-9)
+        names = [word for word in words if word in NAMES]
+        must = words if needed == len(words) else names
+        anchors |= set(must[:1] or words[:len(words) - needed + 1])
+        length = math.ceil(len(text.split()) / containment)
+        reach = max(reach, length)
+        wanted.append((number, label, words, names, needed, length))
+
+    def strings(words: Sequence[str]) -> Column:
+        return F.array(*[F.lit(word) for word in words]).cast("array<string>")
+
+    lower = ascii_lower(F.col("text"))
+    texts = (docs.where(lower.rlike("|".join(sorted(anchors))))
+             .select("doc_id", F.array_remove(F.split(lower, NOT_A_WORD), "").alias("words")))
+    places = F.filter(F.transform("words", lambda word, at: F.when(word.isin(*sorted(anchors)), at + 1)), F.isnotnull)
+    near = (texts.select("doc_id", "words", places.alias("places"))
+            .select("doc_id", F.explode(F.transform("places", lambda at: F.slice(
+                "words", F.greatest(at - reach + 1, F.lit(1)), F.least(at, F.lit(reach)) + reach - 1))).alias("near")))
+
+    def most(words: list[str], names: list[str], length: int) -> Column:
+        def shared(start: Column) -> Column:
+            run = F.slice("near", start, F.lit(length))
+            return F.when(F.size(F.array_except(strings(names), run)) == 0, F.size(F.array_intersect(strings(words), run)))
+        return F.array_max(F.transform(F.sequence(F.lit(1), F.size("near")), shared))
+
+    found = near.select("doc_id", F.explode(F.array(*[
+        F.struct(F.lit(number).alias("notice"), F.lit(label).alias("label"), F.lit(needed / len(words)).alias("least"),
+                 (most(words, names, length) / len(words)).alias("containment"))
+        for number, label, words, names, needed, length in wanted])).alias("found"))
+    return found.select("doc_id", "found.*").where("containment >= least").drop("least")
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:

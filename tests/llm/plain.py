@@ -1,6 +1,7 @@
 """The text operators' results computed plainly, one row at a time, to compare with."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -37,6 +38,13 @@ def phrases(text, known):
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels)))
 
 
+def has_notice(words, notice, names, containment=0.85):
+    """Whether a run of words little longer than the notice has its names and most of its words."""
+    wanted, length = set(notice.split()), math.ceil(len(notice.split()) / containment)
+    return any(len(wanted & run) >= containment * len(wanted) and wanted & names <= run
+               for run in (set(words[at:at + length]) for at in range(len(words))))
+
+
 def near_duplicates(rows):
     sets = {}
     for doc, text in rows:

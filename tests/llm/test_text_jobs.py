@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 from collections import defaultdict
 
 import pytest
@@ -68,11 +69,20 @@ def test_licence_phrases_and_notices(docs, odd):
     for table in both(docs, odd):
         found = by_id(licences.scan_licences(table), "n_words", "n_base", "first_word", "last_word", "base_labels")
         assert found == {row.doc_id: plain.phrases(row.text, licences.PHRASES) for row in table.collect()}
-        blocks = {(row.doc_id, row.block, row.notice) for row in licences.notice_blocks(table).collect()}
-        assert blocks == {(row.doc_id, block, number) for row in table.collect()
-                          for block, line in enumerate((row.text or "").split("\n"))
-                          for number, (notice, _) in enumerate(licences.NOTICES) for words in [set(notice.split())]
-                          if len(words & set(plain.plain_words(line))) >= 0.85 * len(words)}
+        blocks = {(row.doc_id, row.notice) for row in licences.notice_blocks(table).collect()}
+        assert blocks == {(row.doc_id, number) for row in table.collect() for words in [plain.plain_words(row.text)]
+                          for number, (notice, _) in enumerate(licences.NOTICES) if plain.has_notice(words, notice, licences.NAMES)}
+
+
+def test_wrapped_notices_are_found(spark):
+    """Made-up files that open with a real notice, wrapped as in source code."""
+    notices = {"bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+               "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated",
+               "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."}
+    rows = [(f"{label} {width}", f"{PROSE[:500]}\n * " + "\n * ".join(textwrap.wrap(notice, width)) + f"\n{PROSE[:500]}")
+            for label, notice in notices.items() for width in range(30, 81, 5)]
+    found = by_id(licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string")), "labels")
+    assert found == {name: (name.split()[0],) for name, _ in rows}
 
 
 def test_near_duplicates(docs, odd):
