@@ -85,6 +85,15 @@ def test_wrapped_notices_are_found(spark):
     assert found == {name: (name.split()[0],) for name, _ in rows}
 
 
+def test_a_notice_needs_its_name_and_its_words_together(spark):
+    """Made-up texts: other licences in similar wording, and a notice's words far apart on one line."""
+    notice = "Redistribution and use in source and binary forms with or without modification are permitted"
+    rows = [(1, "subject to the terms of the GNU General Public License"), (2, "Licensed under the Eclipse Public License, Version 2.0"),
+            (3, f" {PROSE[:200]} ".join(notice.split())), (4, "subject to the terms of the Mozilla Public License")]
+    found = by_id(licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")), "labels")
+    assert found == {1: ("gpl",), 2: ("",), 3: ("",), 4: ("mpl",)}
+
+
 def test_near_duplicates(docs, odd):
     for table in both(docs, odd):
         found = by_id(near_duplicates.near_duplicates(table), "n_shingles", "component_id", "kept")
