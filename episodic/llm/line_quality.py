@@ -58,25 +58,21 @@ def line_key(host: Column, line: Column) -> Column:
     return F.xxhash64(host, F.lower(F.regexp_replace(line, r"[\s\p{Punct}\d]+", " ")))
 
 
-def frequent_lines(docs: DataFrame, max_docs: int = 20, max_share: float = 0.002) -> DataFrame:
+def frequent_lines(docs: DataFrame, max_docs: int = 20) -> DataFrame:
     """(doc_id, key, n_words): the lines of each document that too many others of its host have.
 
     A line is too frequent when over ``max_docs`` different texts of the host
-    (``source``) have it, and over ``max_share`` of all its texts.  Exact copies
-    of a text count once: they are a matter of deduplication, and must not turn
-    a good text's own lines into boilerplate.
+    (``source``) have it, however many texts the host has.  Exact copies of a
+    text count once: they are a matter of deduplication, and must not turn a good
+    text's own lines into boilerplate.
     """
     rows = docs.select("doc_id", "source", F.xxhash64("text").alias("copy"), "text")
     line = F.explode(F.split("text", "\n")).alias("line")
     lines = (rows.select("doc_id", "source", "copy", line)
              .select("doc_id", "source", "copy", line_key(F.col("source"), F.col("line")).alias("key"),
                      F.regexp_count("line", F.lit(r"\S+")).alias("n_words")).where("n_words > 0"))
-    sizes = (docs.select("source", F.xxhash64("text").alias("copy")).distinct()
-             .groupBy("source").agg(F.count("*").alias("host_docs")))
-    counts = (lines.select("source", "key", "copy").distinct().groupBy("source", "key").agg(F.count("*").alias("n_docs"))
-              .where(F.col("n_docs") > max_docs))
-    frequent = (counts.join(sizes.withColumnRenamed("source", "host"), F.col("source").eqNullSafe(F.col("host")))
-                .where(F.col("n_docs") > F.col("host_docs") * max_share).select("key"))
+    frequent = (lines.select("source", "key", "copy").distinct().groupBy("source", "key").agg(F.count("*").alias("n_docs"))
+                .where(F.col("n_docs") > max_docs).select("key"))
     return lines.select("doc_id", "key", "n_words").join(frequent, "key")
 
 

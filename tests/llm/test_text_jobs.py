@@ -127,6 +127,13 @@ def test_frequent_lines_are_taken_out(spark):
     assert set(cleaned.values()) == {("",)}
 
 
+def test_a_line_is_as_frequent_in_a_large_source(spark):
+    rows = [(n, "large", f"Menu Home\nx{chr(65 + n % 26)}{chr(65 + n // 26 % 26)}{chr(65 + n // 676)}" if n < 21 else f"own {n}x{chr(65 + n % 26)}{chr(65 + n // 26 % 26)}{chr(65 + n // 676)}")
+            for n in range(12000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert {row.doc_id for row in line_quality.frequent_lines(docs).collect()} == set(range(21))
+
+
 def test_personal_data_patterns_and_masks(spark, docs, odd):
     texts = ["a@b.c@d.e x@@y.z", "1.2.3.4.5 999.1.1.1 0001.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-9999, +12", "@", "a.b@c"]
     made = spark.createDataFrame([(n, None, text) for n, text in enumerate(texts)], "doc_id long, source string, text string")
