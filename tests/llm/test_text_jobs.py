@@ -203,6 +203,17 @@ def test_one_copy_of_every_shared_passage_stays(spark):
     assert {sum(text.count(" ".join(passage)) for text in left.values()) for passage in planted} == {1}
 
 
+def test_shared_passages_are_found_up_to_their_ends(spark):
+    """Made-up passages of 50 to 60 words, each in two documents with other words around it."""
+    rng = random.Random(6)
+    made = lambda size: " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(10 ** rng.randint(1, 9))}" for _ in range(size))
+    passages = [made(rng.randint(50, 60)) for _ in range(1000)]
+    texts = {2 * n + k: f"{made(30)} {passage} {made(30)}" for n, passage in enumerate(passages) for k in (0, 1)}
+    found = repeated_passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert len(found) == len(texts)
+    assert all(passages[row.doc_id // 2] in texts[row.doc_id][row.start_byte:row.end_byte] for row in found)
+
+
 def test_token_lengths_answer_every_limit(docs, odd):
     for table in both(docs, odd):
         lengths = token_lengths.encoded_lengths(table)
