@@ -214,6 +214,12 @@ def test_shared_passages_are_found_up_to_their_ends(spark):
     assert all(passages[row.doc_id // 2] in texts[row.doc_id][row.start_byte:row.end_byte] for row in found)
 
 
+def test_text_that_repeats_itself_is_no_shared_passage(spark):
+    """Made-up junk: texts that say one word over and over, which another text says a few times."""
+    rows = [row for n in range(60) for row in ((2 * n, f"tis{n} " * 300), (2 * n + 1, f"own{n} " + f"tis{n} " * 9 + f"end{n}"))]
+    assert repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).isEmpty()
+
+
 def test_token_lengths_answer_every_limit(docs, odd):
     for table in both(docs, odd):
         lengths = token_lengths.encoded_lengths(table)
