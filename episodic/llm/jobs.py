@@ -1,6 +1,6 @@
 """One job per text operator: ``job(spark, folder) -> DataFrame``.
 
-``folder`` holds the tables documents, pages and benchmark as ``<table>.parquet``.
+``folder`` holds the tables documents, pages, benchmark and embeddings as ``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.llm import (contamination, host_reputation, language, licences, line_quality, mixing, near_duplicates,
-                          personal_data, repeated_passages, token_lengths)
+from episodic.llm import (contamination, fingerprints, host_reputation, language, licences, line_quality, mixing,
+                          near_duplicates, personal_data, repeated_passages, token_alignment, token_lengths, vector_clusters)
 
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block"))
@@ -83,3 +83,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often a mix with source weights 5, 2, 1 takes each document."""
     return mixing.mix_documents(_documents(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in every document."""
+    return token_alignment.align_tokens(_documents(spark, folder))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near-duplicates."""
+    return fingerprints.fingerprint_groups(_documents(spark, folder))
+
+
+def vector_clusters_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with the clusters' inertia."""
+    return vector_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
