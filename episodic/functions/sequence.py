@@ -115,3 +115,20 @@ def previous_value(positioned: DataFrame, keys: Sequence[str], value: str, name:
     ordered = Window.partitionBy(*keys, "_block").orderBy(position)
     return (blocked.withColumn(name, F.lag(value).over(ordered))
             .where(~F.col("_halo")).drop("_block", "_halo"))
+
+
+def running_sum(positioned: DataFrame, keys: Sequence[str], value: str, name: str,
+                position: str = "position", block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Add ``name``: sum of ``value`` over each row and all rows before it.
+
+    Each block of positions is summed on its own and starts from the total of the
+    blocks before it, so no task holds a whole sequence.
+    """
+    block = F.floor((F.col(position) - 1) / F.lit(block_rows)).cast("long")
+    blocked = positioned.withColumn("_block", block)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (blocked.groupBy(*keys, "_block").agg(F.sum(value).alias("_total"))
+               .select(*keys, "_block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before")))
+    inside = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (blocked.withColumn("_inside", F.sum(value).over(inside)).join(offsets, [*keys, "_block"])
+            .withColumn(name, F.col("_before") + F.col("_inside")).drop("_block", "_before", "_inside"))

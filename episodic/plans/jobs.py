@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.operators import (analysis, approx, audit, components, deliveries, facts as facts_ops, model,
-                                people as people_ops, quality, report)
+from episodic.operators import (analysis, approx, audit, components, deliveries, effects, facts as facts_ops, model,
+                                people as people_ops, quality, report, turning_point)
 from episodic.plans import catalogue
 from episodic.plans.merge import merge_ratings, store_ratings
 from episodic.plans.stages import Stages, derive_stages
@@ -184,6 +184,11 @@ def episode_titles(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.episode_titles(stages.facts, dumps.title_basics)
 
 
+def rating_turning_point(spark: SparkSession, folder: str) -> DataFrame:
+    """The point in each series' run where its rating level changes most clearly."""
+    return turning_point.rating_turning_point(_stages(spark, folder)[1].facts)
+
+
 def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Mean rating and counts per genre of the parent series, catalogue-wide."""
     stages = _stages(spark, folder)[1]
@@ -474,6 +479,12 @@ def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.collaboration_components(s.directors, s.writers)
 
 
+def contributor_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each credited person's own effect on ratings, apart from the season and from colleagues."""
+    s = _stages(spark, folder)[1]
+    return effects.contributor_effects(s.facts, s.directors, s.writers)
+
+
 def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on every usable rating and score the episodes that have none."""
     s = _stages(spark, folder)[1]
