@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from episodic.operators import (analysis, approx, audit, components, deliveries, effects, facts as facts_ops, model,
                                 people as people_ops, quality, report, turning_point)
 from episodic.plans import catalogue
+from episodic.plans.incremental import RatingTables
 from episodic.plans.merge import merge_ratings, store_ratings
 from episodic.plans.stages import Stages, derive_stages
 from episodic.session import scratch_location
@@ -20,6 +21,7 @@ from episodic.sources import stages as stages_io
 from episodic.sources.stages import StageStore, materialize
 from episodic.sources.tables import Dumps, load_dumps
 from episodic.streaming import jobs as streams
+from episodic.streaming.revisions import RevisedSeasonAverages
 
 
 def _stages(spark: SparkSession, folder: str) -> tuple[Dumps, Stages]:
@@ -489,3 +491,29 @@ def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on every usable rating and score the episodes that have none."""
     s = _stages(spark, folder)[1]
     return model.predict_unrated(s.episodes, s.facts, s.directors, s.writers, s.ratings)
+
+
+def rating_prediction_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the rating model on a fifth of the episodes, those whose id ends in 0 or 5."""
+    s = _stages(spark, folder)[1]
+    return model.prediction_scores(s.episodes, s.facts, s.directors, s.writers, F.col("episode_id").rlike("[05]$"))
+
+
+def incremental_rating_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling means, stored from the ratings dump and brought up to date with all dated deliveries."""
+    root = scratch_location(spark, "rating-tables")
+    dumps, s = _stages(spark, folder)
+    tables = RatingTables(spark, root, materialize(s.episodes, f"{root}/episodes"))
+    tables.build(dumps.title_ratings)
+    tables.update(_delivery_lines(spark, folder))
+    return tables.rolling.read()
+
+
+def stream_revised_season_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Season means kept current while the folder's dated rating lines stream in and revise each other."""
+    root = scratch_location(spark, "stream-revisions")
+    dumps, s = _stages(spark, folder)
+    averages = RevisedSeasonAverages(spark, root, materialize(s.episodes, f"{root}/episodes"), dumps.title_ratings)
+    schema = spark.read.parquet(f"{folder}/rating_deliveries.parquet").schema
+    averages.run(deliveries.delivery_lines(streams.read_deliveries(spark, folder, schema, "rating_deliveries.parquet")))
+    return averages.read()
