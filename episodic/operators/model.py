@@ -32,7 +32,12 @@ from episodic.session import checkpoint_root
 SERIES_SHRINKAGE = 0.5
 SEASON_SHRINKAGE = 2.0
 
-FEATURES = ["series_prior", "season_prior", "season_no", "episode_no", "season_share", "log_votes", "director_prior",
+# An episode's own rating is missing from its priors, which gives it away where many episodes share a prior: the
+# lower the prior, the higher the rating.  So the trees never see the series' and season's means, and people's means
+# only with this much noise, which covers the difference that one rating makes.
+NOISE = 0.2
+
+FEATURES = ["season_no", "episode_no", "season_share", "log_votes", "director_prior",
             "writer_prior", "director_count", "writer_count"]
 
 
@@ -54,6 +59,12 @@ def _leave_one_out(total: str, count: str, own: F.Column, own_count: F.Column, p
     return F.try_divide(rest_sum + prior * F.lit(weight), rest_n + F.lit(weight))
 
 
+def _blurred(prior: str) -> F.Column:
+    """The prior above the catalogue's mean, with noise that is the same on every run; 0 without one."""
+    noise = (F.pmod(F.xxhash64("episode_id", F.lit(prior)), F.lit(2001)) / 1000 - 1) * NOISE
+    return F.coalesce(F.col(prior) - F.col("_g") + noise, F.lit(0.0)).alias(prior)
+
+
 def _credit_prior(credits: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     pairs = credits.where(F.col("person_id") != "").select("episode_id", "person_id").distinct()
     labelled_pairs = pairs.join(labels.select("episode_id", "label"), "episode_id")
@@ -100,8 +111,7 @@ def episode_features(episodes: DataFrame, facts: DataFrame, directors: DataFrame
         F.coalesce(F.try_divide(F.col("episode").cast("double"), F.col("_season_len").cast("double")),
                    F.lit(-1.0)).alias("season_share"),
         F.coalesce("_series_log_votes", F.lit(-1.0)).alias("log_votes"),
-        F.coalesce(F.col("director_prior"), F.lit(-1.0)).alias("director_prior"),
-        F.coalesce(F.col("writer_prior"), F.lit(-1.0)).alias("writer_prior"),
+        _blurred("director_prior"), _blurred("writer_prior"),
         F.coalesce(F.col("director_count"), F.lit(0)).cast("double").alias("director_count"),
         F.coalesce(F.col("writer_count"), F.lit(0)).cast("double").alias("writer_count"),
     )

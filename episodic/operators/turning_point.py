@@ -35,9 +35,8 @@ def rating_turning_point(facts: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     before = F.col("position") - 1
     splits = (running_sum(placed, ["series_id"], "rating", "sum", block_rows=block_rows).where("position > 1")
               .join(totals, "series_id")
-              .withColumn("k", before).withColumn("sum", (F.col("sum") - F.col("rating")).cast("double"))
-              .withColumn("total", F.col("total").cast("double")))
-    lead = F.col("sum") - F.col("k") * F.col("total") / F.col("n")
+              .withColumn("k", before).withColumn("sum", F.col("sum") - F.col("rating")))
+    lead = F.col("sum").cast("double") - F.col("k") * F.col("total").cast("double") / F.col("n")
     gained = splits.withColumn("gain", lead * lead * F.col("n") / (F.col("k") * (F.col("n") - F.col("k"))))
     best = gained.groupBy("series_id").agg(F.max("gain").alias("best"))
     row = F.struct("k", "n", "episode_id", "season", "episode", "sum", "total")
@@ -45,8 +44,9 @@ def rating_turning_point(facts: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
             .groupBy("series_id").agg(F.min(row).alias("at"))
             .select("series_id", F.col("at.n").alias("episode_count"), F.col("at.k").alias("episodes_before"),
                     F.col("at.episode_id").alias("turn_episode_id"), F.col("at.season").alias("turn_season"),
-                    F.col("at.episode").alias("turn_episode"), (F.col("at.sum") / F.col("at.k")).alias("avg_before"),
-                    ((F.col("at.total") - F.col("at.sum")) / (F.col("at.n") - F.col("at.k"))).alias("avg_after")))
+                    F.col("at.episode").alias("turn_episode"), (F.col("at.sum").cast("double") / F.col("at.k")).alias("avg_before"),
+                    ((F.col("at.total") - F.col("at.sum")).cast("double") / (F.col("at.n") - F.col("at.k")))
+                    .alias("avg_after")))
 
 
 TURNING_POINT_SQL = STAGES_CTE + """,
