@@ -2,12 +2,14 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame; ``run``
 writes it to the shared scratch folder, and the next stage starts from there.
-All stages but the last return the columns of ``docs``.  Rows with a
-NULL doc_id pass every filter that decides by doc_id, and are mixed like others.
+All stages but the last return the columns of ``docs``.  Every row is judged on
+its own, also where several share a doc_id or have none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,22 +17,29 @@ from episodic.llm import contamination, language, mixing, near_duplicates, perso
 from episodic.llm.common import stored
 
 
+def without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less the rows that ``dropped`` names by doc_id, given a number of its own for each row."""
+    number = max(docs.columns, key=len) + "_row"  # no column's name
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    found = dropped(rows.withColumn("doc_id", F.col(number))).select(F.col("doc_id").alias(number))
+    return rows.join(found, number, "left_anti").select(docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are far from every language learnt from the labelled ones."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
-    return docs.join(found.where("rejected").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    model = language.fit_languages(docs)
+    return without(docs, lambda rows: language.identify_languages(rows, model).where("rejected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, lambda rows: near_duplicates.near_duplicates(rows).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which a benchmark item stands."""
-    found = contamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return without(docs, lambda rows: contamination.find_contamination(rows, benchmark))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

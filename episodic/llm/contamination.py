@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episodic.llm.common import NOT_A_WORD, stored
@@ -34,10 +34,10 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), NOT_A_WORD), "")
 
 
-def _weighted_shingles(first: str, last: str) -> Column:
-    """Distinct 5-word shingles that start at word ``first`` to ``last``; long ones weigh more."""
-    return F.expr(f"array_distinct(transform(sequence({first}, {last}), i -> "
-                  f"struct(xxhash64({_FIVE_WORDS}) AS hash, cast(length(concat({_FIVE_WORDS})) AS long) AS weight)))")
+def _shingle_text(first: str, last: str) -> str:
+    """SQL for the distinct 5-word shingles that start at word ``first`` to ``last``; long ones weigh more."""
+    return (f"array_distinct(transform(sequence({first}, {last}), i -> "
+            f"struct(xxhash64({_FIVE_WORDS}) AS hash, cast(length(concat({_FIVE_WORDS})) AS long) AS weight)))")
 
 
 def _block_keys() -> Column:
@@ -54,8 +54,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     of their 5-word shingles, in any case and punctuation, is at least
     ``similarity``.  A shingle weighs as many letters as it has.
 
-    * A matching window shares a shingle with its item.  Only windows laid where
-      a shared shingle puts them are looked at, in every document from start to end.
+    * A matching window shares at least ``similarity`` of its item's weight.  So
+      every window is looked at, from start to end of every document, in which
+      shared shingles of the item stand close enough together for that.
     * Each gets a 64-bit SimHash.  Items are indexed by the eight blocks of
       theirs, with up to two bits flipped, which finds every fingerprint within
       23 bits.  At the threshold a pair is farther apart 3 times in 100,000.
@@ -69,40 +70,45 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     enough = F.size("words") >= SHINGLE
     items = (benchmark.select("item_id", _words(F.col("text")).alias("words")).where(enough)
              .withColumn("length", F.size("words"))
-             .withColumn("shingles", _weighted_shingles("0", f"size(words) - {SHINGLE}"))
+             .withColumn("shingles", F.expr(_shingle_text("0", f"size(words) - {SHINGLE}")))
              .withColumn("fingerprint", F.expr(FINGERPRINT)))
     items = stored(items, "benchmark-items")
-    places = stored(items.select("length", F.posexplode(F.expr(SHINGLE_HASHES)).alias("item_place", "hash")).distinct(),
-                    "benchmark-shingles")
+    shingles = stored(items.select("item_id", "length", F.expr(_WEIGHT.format("shingles")).alias("total"),
+                                   F.inline("shingles")), "benchmark-shingles")
+    longest = items.agg(F.max("length")).first()[0] or 0
 
     texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    hits = (texts.select("doc_id", F.posexplode(F.expr(SHINGLE_HASHES)).alias("place", "hash"))
-            .join(places, "hash")
-            .select("doc_id", F.greatest(F.col("place") - F.col("item_place"), F.lit(0)).alias("start"), "length"))
-    starts = stored(hits.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("starts")),
+    hits = texts.select("doc_id", F.posexplode(F.expr(SHINGLE_HASHES)).alias("place", "hash")).join(shingles, "hash")
+    # A window belongs to the first shared shingle in it.  All that it shares follows within an item's length.
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("place")
+    close = (hits.withColumn("ahead", F.sum("weight").over(in_order.rangeBetween(0, longest)))
+             .withColumn("before", F.lag("place", 1, -1).over(in_order))
+             .where(F.col("ahead") >= similarity * F.col("total")))
+    earliest = F.greatest(F.col("before") + 1, F.col("place") - F.col("length") + SHINGLE, F.lit(0))
+    starts = stored(close.select("doc_id", "item_id", "length",
+                                 F.explode(F.sequence(F.least(earliest, "place"), "place")).alias("start"))
+                    .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "item_id")).alias("starts")),
                     "contamination-windows")
 
-    # Stored, so that only the texts with a hit are cut into words again.
+    # Stored, so that only the texts with a window are cut into words again.
     marked = stored(docs.select("doc_id", "text").join(starts, "doc_id"), "contamination-texts")
-    windows = (marked
-               .select("doc_id", "starts", _words(F.col("text")).alias("words"))
-               .select("doc_id", "words", F.explode("starts").alias("at"))
-               .select("doc_id", F.col("at.start").alias("start"), F.col("at.length").alias("length"),
-                       F.slice("words", F.col("at.start") + 1, F.col("at.length")).alias("words"))
-               .where(enough).distinct()
-               .withColumn("shingles", _weighted_shingles("0", f"size(words) - {SHINGLE}")).drop("words"))
+    windows = (marked.select("doc_id", "starts", _words(F.col("text")).alias("words"))
+               .select("doc_id", F.inline(F.expr(
+                   "transform(filter(starts, at -> at.start + 5 <= size(words)), at -> struct(at.start AS start, at.item_id AS item_id, "
+                   + _shingle_text("at.start", f"least(at.start + at.length, size(words)) - {SHINGLE}") + " AS shingles))")))
+               .distinct())
     # Each step is stored, or Spark would work out a fingerprint again wherever it is used.
     windows = stored(stored(windows, "window-shingles").withColumn("fingerprint", F.expr(FINGERPRINT)),
                      "window-fingerprints")
     keyed = windows.withColumn("key", F.explode(_block_keys()))
     flipped = F.explode(F.array(*[F.lit(mask) for mask in FLIPS])).alias("flip")
-    index = stored(items.select("item_id", "length", F.col("shingles").alias("item_shingles"),
-                                F.col("fingerprint").alias("item_fingerprint"), F.explode(_block_keys()).alias("key"))
+    index = stored(items.select("item_id", F.col("fingerprint").alias("item_fingerprint"), F.explode(_block_keys()).alias("key"))
                    .select("*", flipped)
-                   .select("item_id", "length", "item_fingerprint", F.col("key.place").alias("place"),
+                   .select("item_id", "item_fingerprint", F.col("key.place").alias("place"),
                            F.col("key.bits").bitwiseXOR(F.col("flip")).alias("bits")), "benchmark-index")
-    near = (keyed.select("doc_id", "start", "length", "shingles", "fingerprint", "key.place", "key.bits")
-            .join(index, ["length", "place", "bits"])
+    # A window is only compared with the item whose shingles it shares.
+    near = (keyed.select("doc_id", "start", "item_id", "shingles", "fingerprint", "key.place", "key.bits")
+            .join(index, ["item_id", "place", "bits"])
             .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
             .select("doc_id", "start", "item_id", "shingles").distinct())
     shared = F.expr(_WEIGHT.format("array_intersect(shingles, item_shingles)"))

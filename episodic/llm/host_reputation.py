@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from episodic.llm.common import ascii_lower, stored
 
+# Under a country's two letters, these labels belong to the registry: co.uk is a suffix like com, not an owner's domain.
+REGISTRY_LABELS = ["ac", "co", "com", "edu", "gob", "gov", "gouv", "go", "ne", "net", "or", "org", "nom", "mil", "sch"]
+
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -48,9 +51,9 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 def host_posteriors(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     """Posterior rate of bad pages for every host of ``outcomes(host, bad)``.
 
-    Each host's rate is shrunk towards that of its registered domain (its last
-    two labels), which is shrunk towards its suffix (the last label), which is
-    shrunk towards the rate of all pages.  How strongly is learnt at each level
+    Each host's rate is shrunk towards that of its registered domain (the suffix
+    and one label more), which is shrunk towards its suffix (the last label, or the
+    last two as in ``co.uk``), which is shrunk towards the rate of all pages.  How strongly is learnt at each level
     from how far the rates of its members spread beyond chance (the
     beta-binomial's method of moments).  Outcomes are summed per host before
     anything else, so a host with most of the pages costs one row.
@@ -58,11 +61,13 @@ def host_posteriors(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
     Returns host, n_outcomes, bad_rate (posterior mean) and bad_rate_floor, the
     mean less ``z`` posterior standard deviations.
     """
-    labels = F.split("host", r"\.")
+    labels = F.reverse(F.split("host", r"\."))
+    registry = (F.length(F.get(labels, F.lit(0))) == 2) & F.get(labels, F.lit(1)).isin(REGISTRY_LABELS)
+    size = F.when(registry, 2).otherwise(1)
     hosts = stored(outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.sum("bad").alias("bad"))
                    .where("n > 0")
-                   .withColumn("suffix", F.element_at(labels, -1))
-                   .withColumn("domain", F.concat_ws(".", F.slice(F.reverse(labels), 1, 2))), "host-outcomes")
+                   .withColumn("suffix", F.concat_ws(".", F.slice(labels, F.lit(1), size)))
+                   .withColumn("domain", F.concat_ws(".", F.slice(labels, F.lit(1), size + 1))), "host-outcomes")
     total = hosts.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
     members = (hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
                .withColumn("prior", F.lit((total.bad + 1) / (total.n + 2) if total.n else 0.5)))

@@ -68,7 +68,7 @@ def fit_languages(labelled: DataFrame, sample: int = 400, clusters: int = 3) ->
     executors turn them into trigram counts, and only these reach the driver.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang")
+    chosen = (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").distinct()
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).select("doc_id", "lang"))
 
     def begin() -> TextFunction:
@@ -77,7 +77,8 @@ def fit_languages(labelled: DataFrame, sample: int = 400, clusters: int = 3) ->
                                for text in texts]]
 
     counts = map_texts(labelled.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"), {"counts": "binary"}, begin)
-    rows = counts.join(chosen, "doc_id").select("doc_id", "lang", "counts").toPandas().sort_values(["doc_id", "lang"])
+    # One row for each document, however often it is repeated.
+    rows = counts.groupBy("doc_id").agg(F.min("counts").alias("counts")).join(chosen, "doc_id").select("doc_id", "lang", "counts").toPandas().sort_values(["doc_id", "lang"])
     if rows.empty:
         return LanguageModel([], np.zeros((0, BINS), np.float32), np.ones(BINS, np.float32))
     counts = np.stack([np.frombuffer(c, dtype="<u2") for c in rows["counts"]]).astype(np.float32)

@@ -47,10 +47,11 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def count_texts(docs: DataFrame) -> DataFrame:
-    """The five counts for every row of ``docs(doc_id, text)``; all 0 for NULL."""
+def count_texts(docs: DataFrame, keep: str = "doc_id") -> DataFrame:
+    """The five counts for every row of ``docs``, beside its column ``keep``; all 0 for a NULL text."""
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return map_texts(docs, dict.fromkeys(names, "long"), lambda: lambda texts: list(zip(*map(text_counts, texts))))
+    return map_texts(docs, dict.fromkeys(names, "long"), lambda: lambda texts: list(zip(*map(text_counts, texts))),
+                     keep=keep)
 
 
 def line_key(host: Column, line: Column) -> Column:
@@ -59,21 +60,23 @@ def line_key(host: Column, line: Column) -> Column:
 
 
 def frequent_lines(docs: DataFrame, max_docs: int = 20) -> DataFrame:
-    """(doc_id, key, n_words): the lines of each document that too many others of its host have.
+    """(doc_id, copy, key, place, n_words): the lines of each text that too many others of its host have.
 
     A line is too frequent when over ``max_docs`` different texts of the host
     (``source``) have it, however many texts the host has.  Exact copies of a
     text count once: they are a matter of deduplication, and must not turn a good
-    text's own lines into boilerplate.
+    text's own lines into boilerplate.  ``copy`` is the text's hash and ``place``
+    the line's number; rows that repeat a document give its lines once.
     """
     rows = docs.select("doc_id", "source", F.xxhash64("text").alias("copy"), "text")
-    line = F.explode(F.split("text", "\n")).alias("line")
+    line = F.posexplode(F.split("text", "\n")).alias("place", "line")
     lines = (rows.select("doc_id", "source", "copy", line)
-             .select("doc_id", "source", "copy", line_key(F.col("source"), F.col("line")).alias("key"),
+             .select("doc_id", "source", "copy", "place", line_key(F.col("source"), F.col("line")).alias("key"),
                      F.regexp_count("line", F.lit(r"\S+")).alias("n_words")).where("n_words > 0"))
     frequent = (lines.select("source", "key", "copy").distinct().groupBy("source", "key").agg(F.count("*").alias("n_docs"))
                 .where(F.col("n_docs") > max_docs).select("key"))
-    return lines.select("doc_id", "key", "n_words").join(frequent, "key")
+    return (lines.select("doc_id", "copy", "key", "place", "n_words").join(frequent, "key")
+            .dropDuplicates(["doc_id", "copy", "key", "place"]))
 
 
 def without_frequent_lines(docs: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -95,14 +98,17 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeated_percent: in
     lines: under ``min_words`` words or under ``min_left`` of all.
 
     NULL and empty texts have no words and fail.  Rows that repeat a doc_id are
-    counted one by one, and share the words taken out.
+    judged one by one, each by its own text.
 
     Returns doc_id, the five counts, base_failed, n_frequent_words, kept.
     """
-    taken = frequent_lines(docs).groupBy("doc_id").agg(F.sum("n_words").alias("n_frequent_words"))
+    taken = (frequent_lines(docs).groupBy(F.struct("doc_id", "copy").alias("row"))
+             .agg(F.sum("n_words").alias("n_frequent_words")))
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("copy")).alias("row"), "text")
     failed = ((F.col("n_words") < min_words)
               | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated_percent))
     left = F.col("n_words") - F.col("n_frequent_words")
-    return (count_texts(docs).join(taken, "doc_id", "left").fillna(0, ["n_frequent_words"])
+    return (count_texts(rows, keep="row").join(taken, "row", "left").fillna(0, ["n_frequent_words"])
+            .select("row.doc_id", "*").drop("row")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (left >= min_words) & (left >= F.col("n_words") * min_left)))

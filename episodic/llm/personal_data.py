@@ -125,7 +125,10 @@ def fit_tagger(docs: DataFrame, sample: int = 5000) -> Tagger | None:
         return windows
 
     texts = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left_semi")
-    rows = map_texts(texts, {"classes": "binary", "labels": "binary"}, begin).toPandas().sort_values("doc_id")
+    # One row for each document, however often it is repeated.
+    rows = (map_texts(texts, {"classes": "binary", "labels": "binary"}, begin)
+            .groupBy("doc_id").agg(F.min(F.struct("classes", "labels")).alias("windows"))
+            .select("doc_id", "windows.*").toPandas().sort_values("doc_id"))
     if rows.empty:
         return None
     classes, labels = (np.frombuffer(b"".join(rows[name]), dtype="i1").reshape(-1, WINDOW).astype(np.int64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from episodic.llm.common import TextFunction, map_texts, stored
 # How the vocabulary's authors cut text into pieces before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The pattern runs out of stack on very long runs of blanks.  It makes one piece of such a run, but for the last blank
+# before a word.
+LONG_BLANKS = re.compile(r"[\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]{1000,}")
+
 BLOCK = 1024
 
 
@@ -32,7 +37,18 @@ def encoded_lengths(docs: DataFrame, ranks_file: str | None = None) -> DataFrame
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, shared.value.splitlines())}
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return lambda texts: [[len(encoding.encode_ordinary(text)) if text else 0 for text in texts]]
+        one_piece = tiktoken.Encoding("one piece", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+        def count(text: str) -> int:
+            total = at = 0
+            for blanks in LONG_BLANKS.finditer(text):
+                end = blanks.end() - (blanks.end() < len(text))
+                total += len(encoding.encode_ordinary(text[at:blanks.start()]))
+                total += len(one_piece.encode_ordinary(text[blanks.start():end]))
+                at = end
+            return total + len(encoding.encode_ordinary(text[at:]))
+
+        return lambda texts: [[count(text) if text else 0 for text in texts]]
 
     return map_texts(docs, {"n_tokens": "long"}, begin)
 

@@ -121,3 +121,17 @@ def mix_targets(sizes, weights=(5, 2, 1), limit=3):
         for name in over:
             full[name] = Fraction(limit * sizes[name])
             left -= full[name]
+
+
+def best_windows(words, item, threshold):
+    """The best window of an item's length, as [(start, similarity)], or [] if none reaches the threshold."""
+    def weights(part):
+        return {tuple(part[i:i + 5]): len("".join(part[i:i + 5])) for i in range(len(part) - 4)}
+
+    wanted, found = weights(item), []
+    for start in range(len(words) - 4):
+        window = weights(words[start:start + len(item)])
+        shared = sum(weight for shingle, weight in window.items() if shingle in wanted)
+        found.append((shared / sum((window | wanted).values()), -start))
+    best, start = max(found)
+    return [(-start, round(best, 9))] if best >= threshold else []
