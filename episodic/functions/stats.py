@@ -91,7 +91,7 @@ EXACT_SUM_TYPE = "decimal(38,17)"
 def exact_sum(c: Column | str) -> Column:
     """Exact sum of the non-NULL, non-NaN values (NULL if none), as a decimal."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(F.when(~F.isnan(c), c).cast(EXACT_SUM_TYPE))
+    return F.sum(F.when(~F.isnan(c), c).try_cast(EXACT_SUM_TYPE))
 
 
 def has_nan(c: Column | str) -> Column:
@@ -109,10 +109,12 @@ def exact_mean(c: Column | str) -> Column:
     """Mean of the non-NULL values: NULL if none, NaN if any is NaN, else sum / count.
 
     The sum is exact, so the result is the correctly rounded quotient whatever
-    the row order.
+    the row order.  Where a value is too large for the exact sum's type, such as
+    infinity, it is the plain mean.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return mean_from_sums(exact_sum(c), F.count(F.when(~F.isnan(c), c)), has_nan(c))
+    exact = mean_from_sums(exact_sum(c), F.count(F.when(~F.isnan(c), c)), has_nan(c))
+    return F.when(F.max(F.abs(c)) >= 1e20, F.avg(c)).otherwise(exact)
 
 
 # The same mean in DuckDB SQL, over a column named by {c}.

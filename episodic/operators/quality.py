@@ -52,7 +52,7 @@ def _unique_ids() -> FactCheck:
     figures = [F.count(F.lit(1)).alias("total"), F.count_distinct("episode_id").alias("distinct")]
     return figures, _outcome_row(
         "unique_ids", F.col("total") - F.col("distinct"),
-        F.format_string("facts has %d rows but only %d distinct episode ids", F.col("total"), F.col("distinct")))
+        F.format_string("expected one fact per episode, found %d facts of %d episodes", F.col("total"), F.col("distinct")))
 
 
 def _positive_votes() -> FactCheck:
@@ -121,7 +121,7 @@ def check_credits_resolve(credited: DataFrame, name_basics: DataFrame) -> DataFr
     missing = credited.select("person_id").distinct().join(known, "person_id", "left_anti")
     agg = missing.agg(F.count(F.lit(1)).alias("n"))
     return _outcome(agg, "credits_resolve", F.col("n"),
-                    F.format_string("%d credited person id(s) have no matching people row", F.col("n")))
+                    F.format_string("no people row exists for %d credited id(s)", F.col("n")))
 
 
 def low_vote_warnings(facts: DataFrame, threshold: int = 1000) -> DataFrame:
@@ -171,7 +171,7 @@ def quality_gate(facts: DataFrame, requested_ids: DataFrame, series: DataFrame,
     outcomes = hard_checks(facts, requested_ids, series, episodes, ratings).cache()
     if not enforce(outcomes, HARD_CHECK_ORDER, raise_on_failure):
         return outcomes, None
-    log.info("all hard data-quality checks passed")
+    log.info("gate open: no violations in %s", ", ".join(HARD_CHECK_ORDER))
     return outcomes, low_vote_warnings(facts, threshold)
 
 
@@ -193,7 +193,7 @@ CHECK_RATING_RANGE_SQL = STAGES_CTE + "SELECT * FROM (" + _outcome_sql(
 
 CHECK_UNIQUE_IDS_SQL = STAGES_CTE + "SELECT * FROM (" + _outcome_sql(
     "unique_ids", "total - n_distinct",
-    "'facts has ' || total || ' rows but only ' || n_distinct || ' distinct episode ids'") + \
+    "'expected one fact per episode, found ' || total || ' facts of ' || n_distinct || ' episodes'") + \
     " FROM (SELECT COUNT(*) AS total, COUNT(DISTINCT episode_id) AS n_distinct FROM facts))"
 
 CHECK_POSITIVE_VOTES_SQL = STAGES_CTE + "SELECT * FROM (" + _outcome_sql(
@@ -212,7 +212,7 @@ CHECK_TABLE_SIZES_SQL = STAGES_CTE + "SELECT * FROM (" + _outcome_sql(
    (SELECT COUNT(*) FROM facts) AS nf))"""
 
 CHECK_CREDITS_RESOLVE_SQL = STAGES_CTE + "SELECT * FROM (" + _outcome_sql(
-    "credits_resolve", "n", "CAST(n AS VARCHAR) || ' credited person id(s) have no matching people row'") + \
+    "credits_resolve", "n", "'no people row exists for ' || n || ' credited id(s)'") + \
     " FROM (SELECT COUNT(*) AS n FROM (" + CREDITED_PEOPLE_SQL + ") c " \
     "WHERE c.person_id NOT IN (SELECT nconst FROM name_basics)))"
 

@@ -114,3 +114,13 @@ def test_inferred_types_keep_text_as_it_stands(spark, scratch):
     table = read_tsv_inferred(spark, path)
     assert [kind for _, kind in table.dtypes] == ["string", "string", "string", "bigint", "double", "string"]
     assert [tuple(row)[:4] for row in table.collect()] == [("2004-05", "TRUE", "007", -12), ("2004-06", "false", "12", None)]
+
+
+def test_inferred_integers_of_all_sizes(spark, scratch):
+    """Integers of 19 digits stay exact; a column with one that no bigint holds is a column of numbers."""
+    path = os.path.join(scratch, "sizes.tsv")
+    with open(path, "w") as file:
+        file.write("long\ttoo_long\tempty\n1234567890123456789\t5\t\\N\n\\N\t99999999999999999999\t\\N\n-9223372036854775808\t\\N\t\\N\n")
+    found = read_tsv_inferred(spark, path)
+    assert [kind for _, kind in found.dtypes] == ["bigint", "double", "string"]
+    assert {row.long for row in found.collect()} == {1234567890123456789, None, -9223372036854775808}

@@ -1,5 +1,6 @@
 import pytest
 
+from episodic.functions.stats import exact_mean
 from episodic.operators import quality
 from episodic.plans.stages import derive_stages
 from tests.fixtures import CLEAN_EPISODES, PEOPLE, make_dumps, series_row
@@ -58,7 +59,7 @@ def test_duplicate_ids(spark):
     eps = CLEAN_EPISODES + [CLEAN_EPISODES[0]]
     s = stages(spark, episodes=eps)
     row = outcome(quality.check_unique_ids(s.facts))
-    assert row.violations == 3 and "9 rows but only 6 distinct" in row.message
+    assert row.violations == 3 and "9 facts of 6 episodes" in row.message
 
 
 def test_votes(spark):
@@ -100,3 +101,8 @@ def test_credits_resolve(spark):
     assert row.violations == 1
     with pytest.raises(quality.ValidationError):
         quality.credit_quality_gate(s.credited, dumps.name_basics)
+
+
+@pytest.mark.parametrize("values, mean", [([float("inf"), 5.0], float("inf")), ([1e300, None], 1e300), ([0.1, 0.2], 0.15)])
+def test_means_of_any_size(spark, values, mean):
+    assert spark.createDataFrame([(v,) for v in values], "rating double").agg(exact_mean("rating")).first()[0] == pytest.approx(mean)
