@@ -18,11 +18,13 @@ from episodic.llm.common import stored
 
 
 def without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``docs`` less the rows that ``dropped`` names by doc_id, given a number of its own for each row."""
-    number = max(docs.columns, key=len) + "_row"  # no column's name
-    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
-    found = dropped(rows.withColumn("doc_id", F.col(number))).select(F.col("doc_id").alias(number))
-    return rows.join(found, number, "left_anti").select(docs.columns)
+    """``docs`` less the texts that ``dropped`` names by doc_id, for verdicts that depend on a row's text alone.
+
+    The text's digest stands in for the doc_id, so equal ids of different texts don't matter.
+    """
+    digest = F.coalesce(F.md5("text"), F.lit(""))
+    found = dropped(docs.select(digest.alias("doc_id"), "text")).select(F.col("doc_id").alias("_digest")).distinct()
+    return docs.join(found, digest == found["_digest"], "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,7 +35,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return without(docs, lambda rows: near_duplicates.near_duplicates(rows).where("NOT kept"))
+    # Stored, as a row must keep its number.
+    number = max(docs.columns, key=len) + "_row"  # no column's name
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
+    copies = groups.where("NOT kept").select(F.col("doc_id").alias(number))
+    return rows.join(copies, number, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

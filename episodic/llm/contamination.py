@@ -81,12 +81,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     hits = texts.select("doc_id", F.posexplode(F.expr(SHINGLE_HASHES)).alias("place", "hash")).join(shingles, "hash")
     # A window belongs to the first shared shingle in it.  All that it shares follows within an item's length.
     in_order = Window.partitionBy("doc_id", "item_id").orderBy("place")
-    close = (hits.withColumn("ahead", F.sum("weight").over(in_order.rangeBetween(0, longest)))
-             .withColumn("before", F.lag("place", 1, -1).over(in_order))
+    within = in_order.rangeBetween(0, longest)
+    close = (hits.withColumn("before", F.lag("place", 1, -1).over(in_order)).withColumn("ahead", F.sum("weight").over(within))
+             .withColumn("shared", F.collect_list(F.struct("place", "weight")).over(within))
              .where(F.col("ahead") >= similarity * F.col("total")))
     earliest = F.greatest(F.col("before") + 1, F.col("place") - F.col("length") + SHINGLE, F.lit(0))
-    starts = stored(close.select("doc_id", "item_id", "length",
-                                 F.explode(F.sequence(F.least(earliest, "place"), "place")).alias("start"))
+    close = close.withColumn("first", F.least(earliest, "place"))
+    rich_enough = F.expr(f"""filter(sequence(first, place), start -> {similarity} * total <= aggregate(shared, 0L,
+        (sum, hit) -> sum + if(hit.place <= start + length - {SHINGLE}, hit.weight, 0L)))""")
+    starts = stored(close.select("doc_id", "item_id", "length", F.explode(rich_enough).alias("start"))
                     .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "item_id")).alias("starts")),
                     "contamination-windows")
 
