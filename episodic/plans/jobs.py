@@ -7,11 +7,13 @@ one operator, so a scheduler or notebook can run any result by name.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.operators import (analysis, approx, audit, components, deliveries, effects, facts as facts_ops, model,
-                                people as people_ops, quality, report, turning_point)
+from episodic.operators import (analysis, approx, audit, components, deliveries, effects, facts as facts_ops, importance,
+                                model, people as people_ops, quality, report, turning_point)
 from episodic.plans import catalogue
 from episodic.plans.incremental import RatingTables
 from episodic.plans.merge import merge_ratings, store_ratings
@@ -197,6 +199,12 @@ def genre_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.genre_ratings(stages.facts, stages.series)
 
 
+def catalogue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Series, episodes and mean rating by genre, by start year, by both, and in total."""
+    s = _stages(spark, folder)[1]
+    return analysis.catalogue_rollup(s.facts, s.series)
+
+
 # Contributors.
 
 def director_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,6 +379,12 @@ def rating_history(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.rating_history(_delivery_lines(spark, folder))
 
 
+def rating_at_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title's delivered rating and votes as they stood at the end of each month of 2024 and 2025."""
+    return deliveries.values_at_month_end(_delivery_lines(spark, folder), datetime.date(2024, 1, 1),
+                                          datetime.date(2025, 12, 1))
+
+
 # Stored stages and exports (written under the session's checkpoint folder).
 
 def materialize_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,6 +501,12 @@ def contributor_effects(spark: SparkSession, folder: str) -> DataFrame:
     return effects.contributor_effects(s.facts, s.directors, s.writers)
 
 
+def contributor_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """How central each credited person is among the people who work together."""
+    s = _stages(spark, folder)[1]
+    return importance.contributor_importance(s.directors, s.writers)
+
+
 def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on every usable rating and score the episodes that have none."""
     s = _stages(spark, folder)[1]
