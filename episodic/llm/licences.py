@@ -13,20 +13,24 @@ from episodic.llm.common import NOT_A_WORD, ascii_lower
 # Phrases that name a licence, with its label.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-# Wording of common short notices, with the label of each.
+# Wording of common notices, with the label of each.
 NOTICES = (
     ("released under the mit license", "mit"),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software", "mit"),
     ("licensed under the apache license version 2 0", "apache"),
     ("this work is licensed under the gnu general public license version 3", "gpl"),
+    ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
+     "license as published by the free software foundation", "gpl"),
     ("licensed under cc by nc 4 0", "cc"),
     ("licensed under cc by sa 4 0", "cc"),
     ("redistribution and use in source and binary forms with or without modification are permitted", "bsd"),
     ("subject to the terms of the mozilla public license", "mpl"),
+    ("this program and the accompanying materials are made available under the terms of the eclipse public license", "epl"),
+    ("this is free and unencumbered software released into the public domain", "unlicense"),
 )
 
 # Words that tell one licence from another; a notice is never found without its own.
-NAMES = frozenset(("mit", "apache", "gnu", "cc", "nc", "sa", "mozilla"))
+NAMES = frozenset(("mit", "apache", "gnu", "cc", "nc", "sa", "mozilla", "eclipse", "unencumbered"))
 
 
 def _spaced(text: Column) -> Column:
@@ -59,53 +63,78 @@ def phrase_places(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES)
         F.when(hit, F.array_sort(F.array_distinct(labels))).otherwise(F.array().cast("array<string>")).alias("found"))
 
 
+def _strings(words: Sequence[str]) -> Column:
+    return F.array(*[F.lit(word) for word in words]).cast("array<string>")
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(ascii_lower(text), NOT_A_WORD), "")
+
+
+def word_frequencies(docs: DataFrame, words: Sequence[str]) -> dict[str, int]:
+    """Number of texts that each of ``words`` stands in; at most one row per word reaches the driver."""
+    standing = F.explode(F.array_intersect(_words(F.col("text")), _strings(words)))
+    return {row.word: row["count"] for row in docs.select(standing.alias("word")).groupBy("word").count().collect()}
+
+
 def notice_blocks(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
                   containment: float = 0.85) -> DataFrame:
-    """Notices of which a run of words has at least ``containment`` of the distinct words, and every name.
+    """Notices of which a block of words has at least ``containment`` of the distinct words, and every name.
+
+    A block is a run of words as long as the notice and a little longer, as some
+    words may be added.  It goes across line breaks, so wrapped notices are found.
+
+    Blocks and notices meet in a set-similarity join.  A notice's names come first
+    in the order of its words, then the words that the fewest texts have.
 
-    A run is as long as the notice and a little longer, as some words may be
-    added.  It goes across line breaks, so wrapped notices are found.
+    * Prefix: a block that lacks all of a notice's first few words can't reach the
+      threshold, so only blocks around these words are joined, by the word.
+    * Length: the words around it must be enough.
+    * Position: of a matching block's words, one comes first in the notice's order.
+      It is enough to meet there, so only the notice's words from the joined one on count.
 
-    A run that reaches the threshold has at least one of a notice's anchors: a
-    word it can't do without, or so many words that it can't lack them all.
-    Only the surroundings of anchors are compared.
+    What is left is compared block by block.  The notices are a small fixed table,
+    so texts are never shuffled.
 
-    Returns doc_id, notice, label and containment, once for each anchor that has
-    the notice near it.
+    Returns doc_id, notice, label and containment, once for each meeting.
     """
-    wanted, anchors, reach = [], set(), 0
+    known = word_frequencies(docs, sorted({word for text, _ in notices for word in text.split()}))
+    index, anchors, reach = [], set(), 0
     for number, (text, label) in enumerate(notices):
-        words = sorted(set(text.split()), key=lambda word: (-len(word), word))
+        words = sorted(set(text.split()), key=lambda word: (word not in NAMES, known.get(word, 0), word))
+        names = sum(word in NAMES for word in words)
         needed = math.ceil(containment * len(words) - 1e-9)
-        names = [word for word in words if word in NAMES]
-        must = words if needed == len(words) else names
-        anchors |= set(must[:1] or words[:len(words) - needed + 1])
         length = math.ceil(len(text.split()) / containment)
+        prefix = words[:1 if names else len(words) - needed + 1]
+        anchors |= set(prefix)
         reach = max(reach, length)
-        wanted.append((number, label, words, names, needed, length))
+        index += [F.struct(F.lit(word).alias("anchor"), F.lit(place + 1).alias("position"), F.lit(number).alias("notice"),
+                           F.lit(label).alias("label"), _strings(words).alias("wanted"), _strings(words[:names]).alias("names"),
+                           F.lit(needed).alias("needed"), F.lit(length).alias("length"))
+                  for place, word in enumerate(prefix)]
 
-    def strings(words: Sequence[str]) -> Column:
-        return F.array(*[F.lit(word) for word in words]).cast("array<string>")
+    def around(at: Column, words: str, length: Column) -> Column:
+        """The words in all runs of ``length`` that hold the one at ``at``."""
+        return F.slice(words, F.greatest(at - length + 1, F.lit(1)), F.least(at, length) + length - 1)
 
-    lower = ascii_lower(F.col("text"))
-    texts = (docs.where(lower.rlike("|".join(sorted(anchors))))
-             .select("doc_id", F.array_remove(F.split(lower, NOT_A_WORD), "").alias("words")))
+    texts = docs.where(ascii_lower(F.col("text")).rlike("|".join(sorted(anchors)))).select("doc_id", _words(F.col("text")).alias("words"))
     places = F.filter(F.transform("words", lambda word, at: F.when(word.isin(*sorted(anchors)), at + 1)), F.isnotnull)
     near = (texts.select("doc_id", "words", places.alias("places"))
-            .select("doc_id", F.explode(F.transform("places", lambda at: F.slice(
-                "words", F.greatest(at - reach + 1, F.lit(1)), F.least(at, F.lit(reach)) + reach - 1))).alias("near")))
-
-    def most(words: list[str], names: list[str], length: int) -> Column:
-        def shared(start: Column) -> Column:
-            run = F.slice("near", start, F.lit(length))
-            return F.when(F.size(F.array_except(strings(names), run)) == 0, F.size(F.array_intersect(strings(words), run)))
-        return F.array_max(F.transform(F.sequence(F.lit(1), F.size("near")), shared))
-
-    found = near.select("doc_id", F.explode(F.array(*[
-        F.struct(F.lit(number).alias("notice"), F.lit(label).alias("label"), F.lit(needed / len(words)).alias("least"),
-                 (most(words, names, length) / len(words)).alias("containment"))
-        for number, label, words, names, needed, length in wanted])).alias("found"))
-    return found.select("doc_id", "found.*").where("containment >= least").drop("least")
+            .select("doc_id", F.inline(F.transform("places", lambda at: F.struct(
+                F.element_at("words", at).alias("anchor"), F.least(at, F.lit(reach)).alias("at"),
+                around(at, "words", F.lit(reach)).alias("near"))))))
+    table = docs.sparkSession.range(1).select(F.inline(F.array(*index)))
+    met = (near.join(F.broadcast(table), "anchor").withColumn("near", around(F.col("at"), "near", F.col("length")))
+           .where(F.size("near") >= F.col("needed"))
+           .where(F.size(F.array_intersect(F.slice("wanted", F.col("position"), F.size("wanted")), "near")) >= F.col("needed")))
+
+    def shared(start: Column) -> Column:
+        block = F.slice("near", start, F.col("length"))
+        return F.when(F.size(F.array_except("names", block)) == 0, F.size(F.array_intersect("wanted", block)))
+
+    most = F.array_max(F.transform(F.sequence(F.lit(1), F.size("near")), shared))
+    return (met.withColumn("most", most).where(F.col("most") >= F.col("needed"))
+            .select("doc_id", "notice", "label", (F.col("most") / F.size("wanted")).alias("containment")))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
