@@ -1,4 +1,4 @@
-"""Substring deduplication by runs of words that several documents share."""
+"""Substring deduplication: texts are cut into chunks where their words say so, and chunks are compared by digest."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from episodic.llm.common import stored
 DIGEST = np.random.default_rng(8).integers(0, 1 << 63, 256, dtype=np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", dtype=np.uint8))
+GEAR_BITS = 64  # a word leaves the rolling hash once it is shifted out of it
 MOST_BITS = 1 << 29  # places in the bitmap of shared keys
 
 Point = tuple[int, int]
@@ -34,6 +35,20 @@ def over_windows(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.
     return values
 
 
+def gear_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """The gear rolling hash ``hash = (hash << shift) + value`` after every word but the first ``width - 1``.
+
+    The shift is such that a word's last bit leaves the hash ``width`` words later,
+    so the hash depends on these words alone and finds its way back after an insertion.
+    """
+    shift = -(-GEAR_BITS // width)
+    count = max(0, len(values) - width + 1)
+    rolled = np.zeros(count, np.uint64)
+    for place in range(width):
+        rolled = (rolled << np.uint64(shift % GEAR_BITS)) + values[place:place + count]
+    return rolled
+
+
 def find_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, number of the text, and start and end in the text's bytes, of each word of all texts."""
     parts = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
@@ -53,19 +68,20 @@ def find_words(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.
     return hashes, number, starts - offsets[number], ends - offsets[number]
 
 
-def find_stretches(texts: Sequence[str | None], width: int) -> tuple[np.ndarray, ...]:
-    """Windows of ``width`` words, and the stretches of neighbouring windows with one key.
+def cut_chunks(texts: Sequence[str | None], width: int) -> tuple[np.ndarray, ...]:
+    """Chunks of at least ``width`` words, cut where the lowest gear hash within ``width`` words changes.
 
-    A window's key is the lowest hash of the short word groups in it, so equal
-    windows have equal keys, and neighbours mostly share theirs.
+    That hash is the chunk's key.  Cuts depend on nearby words only, so an
+    insertion moves no cut beyond it.  A chunk goes on for ``width - 1`` words after the
+    next one's start.  So every run of ``width`` words (a window) lies whole in one chunk.
 
-    Returns the windows' hashes and first words; the stretches' first windows,
+    Returns the windows' hashes and first words; the chunks' first windows,
     numbers of windows, keys and digests; and what ``find_words`` returns.
     """
     words = find_words(texts)
     group = max(1, width * 2 // 5)
     hashes = over_windows(words[0], width, _mixed)
-    keys = over_windows(over_windows(words[0], group, _mixed), width - group + 1, np.minimum)
+    keys = over_windows(gear_hashes(words[0], group), width - group + 1, np.minimum)
     number = words[1]
     first_words = np.flatnonzero(number[:len(hashes)] == number[len(number) - len(hashes):])
     hashes, keys, number = hashes[first_words], keys[first_words], number[first_words]
@@ -75,7 +91,8 @@ def find_stretches(texts: Sequence[str | None], width: int) -> tuple[np.ndarray,
     counts = np.diff(np.append(new, len(hashes)))
     places = (np.arange(len(hashes)) - np.repeat(new, counts)).astype(np.uint64)
     digests = np.add.reduceat(_mixed(hashes, places), new)
-    return hashes, first_words, new, counts, keys[new], digests, *words
+    # Mixed, as the low bits of a gear hash tell only its last words.
+    return hashes, first_words, new, counts, _mixed(keys[new], np.uint64(0)), digests, *words
 
 
 def _map_slices(docs: DataFrame, columns: str, make: Callable[[pa.Array, list[str | None]], list]) -> DataFrame:
@@ -92,9 +109,9 @@ def _map_slices(docs: DataFrame, columns: str, make: Callable[[pa.Array, list[st
 
 
 def shared_keys(docs: DataFrame, width: int) -> DataFrame:
-    """(key, varied): keys that two or more documents have, and whether their stretches differ."""
+    """(key, varied): keys that two or more documents have, and whether their chunks differ."""
     def make(ids: pa.Array, texts: list[str | None]) -> list:
-        _, first_words, new, _, keys, digests, _, number, _, _ = find_stretches(texts, width)
+        _, first_words, new, _, keys, digests, _, number, _, _ = cut_chunks(texts, width)
         return [ids.take(pa.array(number[first_words[new]])), pa.array(keys.view(np.int64)), pa.array(digests.view(np.int64))]
 
     return (_map_slices(docs, "key long, digest long", make).groupBy("key")
@@ -118,13 +135,13 @@ def key_bitmaps(keys: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def candidate_spans(docs: DataFrame, keys: DataFrame, width: int) -> DataFrame:
     """Spans that may stand in several documents, with a digest of their words.
 
-    A stretch that is the same wherever its key occurs is one span.  Others, as
+    A chunk that is the same wherever its key occurs is one span.  Others, as
     at the ends of a passage, are given window by window.
     """
     maps = docs.sparkSession.sparkContext.broadcast(key_bitmaps(keys))
 
     def make(ids: pa.Array, texts: list[str | None]) -> list:
-        hashes, first_words, new, counts, found, digests, _, number, starts, ends = find_stretches(texts, width)
+        hashes, first_words, new, counts, found, digests, _, number, starts, ends = cut_chunks(texts, width)
         shared, varied = maps.value
         place = (found & np.uint64(64 * len(shared) - 1)).astype(np.int64)
         is_shared, is_varied = ((bitmap[place >> 6] >> (place & 63)) & 1 == 1 for bitmap in (shared, varied))
@@ -182,7 +199,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     a part that is first can then be shorter than ``min_words``.  When all that
     isn't first is taken out, one copy of each passage stays.
 
-    Windows are counted by digest with partial sums, and each document's own
+    Texts are cut into chunks by a gear rolling hash.  Chunks are compared by digest, and
+    those whose key has several digests by the digests of their windows, which finds a
+    passage's ends.  Digests are counted with partial sums, and each document's own
     spans are put in order afterwards, so no task holds all places of a passage.
 
     Returns doc_id, start_byte, end_byte, n_words and first.  NULL, empty and
