@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from episodic.llm.common import TextFunction, map_texts
 
 BINS = 4096
+PARTS = 64  # of a language, in which its training documents are looked for
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,11 @@ def fit_languages(labelled: DataFrame, sample: int = 400, clusters: int = 3) ->
     lowest hash of doc_id, so the fit costs the same for any corpus.  The
     executors turn them into trigram counts, and only these reach the driver.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).select("doc_id", "lang"))
+    chosen = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang").distinct()
+    # First within parts of each language, so that no task gets the candidates of all others.
+    for part in (F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)), F.lit(0)):
+        order = Window.partitionBy("lang", part).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample).drop("place")
 
     def begin() -> TextFunction:
         letters = letter_table()

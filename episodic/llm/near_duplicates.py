@@ -217,8 +217,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                   .select(F.col("doc_id").alias("id"), (F.octet_length("shingles") / 8).alias("n"), "shingles")
                   .where("n > 0"), "shingle-sets")
 
-    sized = groups.join(sets.select("id", "n"), "id").groupBy("pivot").agg(
-        F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members"))
+    # Stored, so that the join has its own exchange and Spark can split a pivot with very many members.
+    sized = stored(groups.join(sets.select("id", "n"), "id").groupBy("pivot").agg(
+        F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members")), "group-sizes")
     placed = stored(groups.join(sized, "pivot").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")),
                     "blocks")
     # The pivot stands in every block of its group.

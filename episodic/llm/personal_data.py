@@ -25,6 +25,8 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
+# What a text with a span of the patterns has, for a quick search in Spark.
+HINT = r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]|[0-9](\.[0-9]{1,9}){3}|([0-9][ -]?){12}[0-9]|\+[0-9][ ().0-9-]{7,}[0-9]"
 
 
 def luhn(digits: str) -> bool:
@@ -112,11 +114,14 @@ def _padded(classes: np.ndarray) -> np.ndarray:
 def fit_tagger(docs: DataFrame, sample: int = 5000) -> Tagger | None:
     """Train on the spans that the patterns label in a bounded sample of ``docs(doc_id, text)``.
 
-    The sample is the ``sample`` documents of lowest doc_id hash.  Returns None
-    when it holds no span to learn from.
+    One in twenty of the ``sample`` are documents that seem to have personal data, however
+    rare they are; the rest are any documents.  Both are those of lowest doc_id
+    hash.  Returns None when there is no span to learn from.
     """
-    chosen = (docs.where("text IS NOT NULL").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
+    texts = docs.where("text IS NOT NULL")
+    hinted, others = (rows.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+                      for rows, size in ((texts.where(F.col("text").rlike(HINT)), sample // 20), (texts, sample - sample // 20)))
+    chosen = hinted.union(others).distinct()
 
     def begin() -> TextFunction:
         def windows(texts: list[str | None]) -> list[list[bytes]]:
@@ -124,7 +129,7 @@ def fit_tagger(docs: DataFrame, sample: int = 5000) -> Tagger | None:
             return [[np.array([p[part] for p in own], dtype="i1").tobytes() for own in pairs] for part in (0, 1)]
         return windows
 
-    texts = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left_semi")
+    texts = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
     # One row for each document, however often it is repeated.
     rows = (map_texts(texts, {"classes": "binary", "labels": "binary"}, begin)
             .groupBy("doc_id").agg(F.min(F.struct("classes", "labels")).alias("windows"))
