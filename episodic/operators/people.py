@@ -16,6 +16,16 @@ from episodic.functions.stats import EXACT_MEAN_SQL, exact_sum, has_nan, mean_fr
 from episodic.operators.extract import STAGES_CTE
 
 
+def series_people(directors: DataFrame, writers: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The people of each series: one row per series_id and person_id credited on any of its episodes.
+
+    Items of credit lists that are empty are no people.
+    """
+    credits = directors.select("episode_id", "person_id").unionByName(writers.select("episode_id", "person_id"))
+    owners = episodes.select("episode_id", "series_id").distinct()
+    return credits.where("person_id <> ''").join(owners, "episode_id").select("series_id", "person_id").distinct()
+
+
 def facts_per_episode(facts: DataFrame) -> DataFrame:
     """One row per episode id: its series, fact rows, rating sum and rated rows."""
     # Copies of an episode id are equal rows, so the id determines its series;

@@ -12,11 +12,12 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.operators import (analysis, approx, audit, components, deliveries, effects, facts as facts_ops, importance,
-                                model, people as people_ops, quality, report, turning_point)
+from episodic.operators import (analysis, approx, audit, components, deliveries, effects, extract, facts as facts_ops, importance,
+                                model, people as people_ops, quality, reach, report, same_person, turning_point)
 from episodic.plans import catalogue
 from episodic.plans.incremental import RatingTables
 from episodic.plans.merge import merge_ratings, store_ratings
+from episodic.plans.repair import build_repaired
 from episodic.plans.stages import Stages, derive_stages
 from episodic.session import scratch_location
 from episodic.sources import stages as stages_io
@@ -443,6 +444,12 @@ def catalogue_build(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.checks_frame(run)
 
 
+def catalogue_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Set aside what breaks a hard check, run the whole build on the rest, and return its findings."""
+    run = build_repaired(load_dumps(spark, folder), scratch_location(spark, "repair"))
+    return spark.read.parquet(run.outputs["findings"])
+
+
 # Streaming: the folder is the landing zone; each dump file is a delivery.
 
 def stream_episode_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -484,6 +491,27 @@ def approx_credited_people(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_credited_people(s.directors, s.writers, s.episodes)
 
 
+def credit_reach_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated people behind each genre, start year and the whole catalogue, from stored summaries.
+
+    Ended series are summed up first and the others added in a second run, which
+    reads none of the first one's credits.
+    """
+    dumps, s = _stages(spark, folder)
+    summaries = reach.ReachSummaries(spark, scratch_location(spark, "reach"))
+    for chosen in ("end_year IS NOT NULL", "end_year IS NULL"):
+        episodes = s.episodes.join(s.series.where(chosen), "series_id", "left_semi")
+        summaries.add(extract.explode_directors(dumps.title_crew, episodes),
+                      extract.explode_writers(dumps.title_crew, episodes), episodes)
+    return summaries.people_behind(reach.catalogue_groups(s.series))
+
+
+def probable_same_person(spark: SparkSession, folder: str) -> DataFrame:
+    """People probably entered twice, for review before ratings are grouped by person."""
+    dumps, s = _stages(spark, folder)
+    return same_person.probable_same_person(s.directors, s.writers, s.episodes, dumps.name_basics)
+
+
 def approx_season_median(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median rating per series and season."""
     return approx.approx_season_median(_stages(spark, folder)[1].facts)
