@@ -105,7 +105,8 @@ def link_slices(frame: pd.DataFrame) -> pd.DataFrame:
     A link that joins nothing new is left out, so there are fewer links than
     fingerprints, however many of them lie close together.
     """
-    parts = {own: np.frombuffer(b"".join(rows), np.uint64) for own, rows in frame.groupby("lower")["fingerprints"]}
+    # Sorted, as rows arrive in any order and the links that are left out depend on it.
+    parts = {own: np.sort(np.frombuffer(b"".join(rows), np.uint64)) for own, rows in frame.groupby("lower")["fingerprints"]}
     queries, members = parts.get(True), parts.get(False)
     if frame["low"].iloc[0] == frame["high"].iloc[0]:
         members = queries

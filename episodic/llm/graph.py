@@ -15,8 +15,12 @@ def components(links: DataFrame) -> DataFrame:
     the label of that label, so chains shrink by more than half a round.  The
     loop ends when no label changes.  Minima are taken in partial sums, so a
     node with very many links is no burden to one task.
+
+    Both directions of a link come from one stored result.  A source that finds
+    other links each time it runs would otherwise leave some with one direction.
     """
-    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    links = stored(links.select("a", "b"), "links")
+    edges = stored(links.union(links.select("b", "a")).distinct(), "edges")
     labels = stored(edges.groupBy(F.col("a").alias("node"))
                     .agg(F.least(F.col("node"), F.min("b")).alias("component")), "labels")
     while True:

@@ -4,9 +4,12 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 import xxhash
 
-from episodic.llm.fingerprints import ALL_BITS, RADIUS, GrayIndex, fingerprint, fingerprint_groups, gray_ranks
+from episodic.llm.fingerprints import (ALL_BITS, RADIUS, GrayIndex, fingerprint, fingerprint_groups, gray_ranks,
+                                       link_slices)
+from episodic.llm.graph import components
 from tests.conftest import data_dir, spark
 from tests.llm.test_text_jobs import ODD
 
@@ -67,3 +70,23 @@ def test_index_finds_all_neighbours():
 def test_very_long_text():
     text = "one two three four " * 300_000
     assert fingerprint(text) == int(np.array(plain_fingerprint(text), np.uint64).view(np.int64))
+
+
+def test_links_do_not_depend_on_the_order_of_rows():
+    values = np.random.default_rng(3).permutation(256).astype(np.uint64)
+    frame = pd.DataFrame({"low": 0, "high": 0, "lower": True, "fingerprints": [value.tobytes() for value in values]})
+    assert link_slices(frame).equals(link_slices(frame[::-1]))
+
+
+def test_links_that_differ_between_runs(spark):
+    """Two spanning trees of one group: whichever is found, the group is whole."""
+    runs = spark.sparkContext.accumulator(0)
+
+    def find(frames):
+        for _ in frames:
+            runs.add(1)
+            yield pd.DataFrame({"a": [3, 2], "b": [2, 1]})
+
+    found = components(spark.range(1).repartition(1).mapInPandas(find, "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1)]
+    assert runs.value == 1
