@@ -1,6 +1,7 @@
 import os
 
 from episodic.operators import analysis, quality
+from episodic.plans import jobs
 from episodic.plans.stages import derive_stages
 from episodic.sources.schemas import TITLE_EPISODE, TITLE_RATINGS
 from episodic.streaming import jobs as streams
@@ -83,3 +84,15 @@ def test_rating_lines_stream_from_text_deliveries(spark, scratch):
     out, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     streams.keep_season_averages(lines_stream, stages.episodes, out, ckpt)
     assert rows(spark.read.parquet(out)) == rows(analysis.season_averages(stages.facts))
+
+
+def part_files(spark, scratch):
+    """The five dumps, each stored as a folder of part files."""
+    for name, dump in make_dumps(spark, episodes=EDGE, series=EDGE_SERIES).as_dict().items():
+        dump.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_episode_ingest_from_part_files(spark, scratch):
+    folder = part_files(spark, scratch)
+    assert rows(jobs.stream_episode_ingest(spark, folder)) == rows(jobs.select_episodes(spark, folder))
