@@ -96,3 +96,8 @@ def part_files(spark, scratch):
 def test_episode_ingest_from_part_files(spark, scratch):
     folder = part_files(spark, scratch)
     assert rows(jobs.stream_episode_ingest(spark, folder)) == rows(jobs.select_episodes(spark, folder))
+
+
+def test_low_vote_warnings_from_part_files(spark, scratch):
+    folder = part_files(spark, scratch)
+    assert rows(jobs.stream_low_vote_warnings(spark, folder)) == rows(jobs.low_vote_warnings(spark, folder))
