@@ -101,3 +101,18 @@ def test_episode_ingest_from_part_files(spark, scratch):
 def test_low_vote_warnings_from_part_files(spark, scratch):
     folder = part_files(spark, scratch)
     assert rows(jobs.stream_low_vote_warnings(spark, folder)) == rows(jobs.low_vote_warnings(spark, folder))
+
+
+def test_season_averages_from_part_files(spark, scratch):
+    folder = part_files(spark, scratch)
+    assert rows(jobs.stream_season_averages(spark, folder)) == rows(jobs.season_averages(spark, folder))
+
+
+def test_revised_season_averages_from_part_files(spark, scratch):
+    """Dated lines, made up for the test, that give every title the rating 5.0."""
+    folder = part_files(spark, scratch)
+    lines = spark.read.parquet(f"{folder}/title_ratings.parquet").selectExpr(
+        "tconst", "5.0D AS averageRating", "numVotes", "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS deliveredAt").distinct()
+    lines.repartition(3).write.parquet(f"{folder}/rating_deliveries.parquet")
+    found = jobs.stream_revised_season_averages(spark, folder).collect()
+    assert found and {row.avg_rating for row in found} == {5.0}
