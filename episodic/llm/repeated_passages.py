@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 BLANK = np.isin(np.arange(256), np.frombuffer(b" \t\n\x0b\x0c\r", dtype=np.uint8))
 GEAR_BITS = 64  # a word leaves the rolling hash once it is shifted out of it
 MOST_BITS = 1 << 29  # places in the bitmap of shared keys
+BLOCK_WORDS = 1 << 10  # words of 64 bits that travel together; no bitmap is smaller
 
 Point = tuple[int, int]
 
@@ -119,16 +121,30 @@ def shared_keys(docs: DataFrame, width: int) -> DataFrame:
             .where("a < b").selectExpr("key", "c < d AS varied"))
 
 
+def pack_words(frame: pd.DataFrame) -> pd.DataFrame:
+    """One block of both bitmaps as bytes, from its words that aren't zero."""
+    maps = np.zeros((2, BLOCK_WORDS), np.int64)
+    maps[:, frame["word"].to_numpy() % BLOCK_WORDS] = frame[["shared", "varied"]].to_numpy().T
+    return pd.DataFrame({"block": frame["block"].iloc[:1], "shared": [maps[0].tobytes()], "varied": [maps[1].tobytes()]})
+
+
 def key_bitmaps(keys: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmaps of all keys and of the varied ones, by the keys' low bits; of bounded size."""
+    """Bitmaps of all keys and of the varied ones, by the keys' low bits; of bounded size.
+
+    They come to the driver as blocks of bytes, a partition at a time, so it never
+    holds much more than the bitmaps themselves.
+    """
     bits = min(MOST_BITS, 1 << max(16, (8 * keys.count()).bit_length()))
     place = F.col("key").bitwiseAND(F.lit(bits - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    rows = (keys.groupBy(F.shiftright(place, 6).alias("word"))
-            .agg(F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("varied"), bit).otherwise(F.lit(0).cast("long"))).alias("varied"))
-            .toPandas())
+    words = (keys.groupBy(F.shiftright(place, 6).alias("word"))
+             .agg(F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("varied"), bit).otherwise(F.lit(0).cast("long"))).alias("varied")))
+    blocks = (words.withColumn("block", F.expr(f"word DIV {BLOCK_WORDS}")).groupBy("block")
+              .applyInPandas(pack_words, "block long, shared binary, varied binary"))
     maps = np.zeros((2, bits // 64), np.int64)
-    maps[:, rows["word"].to_numpy(np.int64)] = rows[["shared", "varied"]].to_numpy(np.int64).T
+    for block, *parts in blocks.toLocalIterator():
+        for bitmap, part in zip(maps, parts):
+            bitmap[block * BLOCK_WORDS:][:BLOCK_WORDS] = np.frombuffer(part, np.int64)
     return maps[0], maps[1]
 
 

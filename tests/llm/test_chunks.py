@@ -2,11 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
 
-from episodic.llm.repeated_passages import cut_chunks, gear_hashes, repeated_passages
+from episodic.llm.repeated_passages import cut_chunks, gear_hashes, key_bitmaps, repeated_passages
 from tests.conftest import spark
 
 __all__ = ["spark"]
@@ -63,3 +64,16 @@ def test_passages_equal_a_plain_search(spark):
         every |= {(row.doc_id, place) for place in places}
         first |= {(row.doc_id, place) for place in places if row.first}
     assert (every, first) == shared_words(rows, 20) and len(first) > 500
+
+
+def test_bitmaps_hold_all_keys_in_little_memory(spark):
+    keys = spark.range(500_000).selectExpr("xxhash64(id) AS key", "id % 3 = 0 AS varied").cache()
+    tracemalloc.start()
+    maps = key_bitmaps(keys)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    rows = keys.toPandas()
+    for bitmap, marked in zip(maps, (rows["key"], rows["key"][rows["varied"]])):
+        places = np.unique(marked.to_numpy() & (64 * len(bitmap) - 1))
+        assert (np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little")) == places).all()
+    assert peak < 6 * sum(bitmap.nbytes for bitmap in maps)
