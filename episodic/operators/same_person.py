@@ -6,6 +6,9 @@ other by at most ``k`` edits and the shorter one is cut into ``k + 1`` pieces, a
 least one piece stands unchanged in the longer one, shifted by at most ``k``
 places.  People are joined on the series, both lengths and such a piece, which
 loses no pair; Spark then counts the edits of those that met.
+
+Most series have few people.  There all names are compared directly, which sends
+each name once and not once for each of its pieces.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ EDITS, CHARACTERS = 3, 20
 # Cutting longer names costs more than it saves; they meet on series and lengths alone.
 LONGEST_CUT = 60
 
+# Up to so many names, all names of a series are compared with each other.
+FEW = 50
+
 
 def compared_name(name: Column) -> Column:
     """The name in lower case, without outer blanks and with one blank for each inner run of them."""
@@ -43,23 +49,25 @@ def _text(start: Column) -> Column:
     return F.substring("name", (start + 1).cast("int"), F.col("size").cast("int"))
 
 
-def probable_same_person(directors: DataFrame, writers: DataFrame, episodes: DataFrame,
-                         name_basics: DataFrame) -> DataFrame:
-    """Pairs of different people who share a series, and whose names and birth years allow that they are one.
+def _alike(pairs: DataFrame) -> DataFrame:
+    """The pairs that can be one person, with the edits between their names; ``longer`` is the longer name's length."""
+    return (pairs.where(F.coalesce(F.col("born") == F.col("other_born"), F.lit(True)))
+            .withColumn("edits", F.levenshtein("name", "other_name").cast("long"))
+            .where(CHARACTERS * F.col("edits") <= EDITS * F.col("longer"))
+            .select("series_id", "person_id", "other_id", "edits"))
 
-    Names are compared by :func:`compared_name`; 20 times the edits between them
-    may be 3 times the length of the longer one.  An unknown birth year fits any
-    other.  People without a name are left out.  Where an id has several names, the
-    closest ones count.
 
-    Returns person_id (the smaller id), other_id, edits and shared_series.
-    """
-    names = name_basics.select(F.col("nconst").alias("person_id"), compared_name(F.col("primaryName")).alias("name"),
-                               F.col("birthYear").alias("born")).where("name <> ''").distinct()
-    known = (series_people(directors, writers, episodes).join(names, "person_id")
-             .withColumn("length", F.char_length("name").cast("long")))
-    known = materialize(known, scratch_location(directors.sparkSession, "series-names"))
+def _in_small_series(known: DataFrame) -> DataFrame:
+    """Pairs found by comparing all names of a series."""
+    others = known.select("series_id", *[F.col(name).alias(f"other_{name}") for name in ("person_id", "name", "born", "length")])
+    others = others.withColumnRenamed("other_person_id", "other_id")
+    longer, shorter = F.greatest("length", "other_length"), F.least("length", "other_length")
+    return _alike(known.join(others, "series_id").where(F.col("person_id") < F.col("other_id")).withColumn("longer", longer)
+                  .where(CHARACTERS * (longer - shorter) <= EDITS * longer))
 
+
+def _in_crowded_series(known: DataFrame) -> DataFrame:
+    """Pairs found by the pieces that their names have in common."""
     as_shorter = _pieces(known.withColumn("shorter", F.col("length")).withColumn(
         "longer", F.explode(F.expr(f"sequence(length, {CHARACTERS} * length DIV {CHARACTERS - EDITS})"))))
     as_longer = _pieces(known.withColumn("longer", F.col("length")).withColumn(
@@ -77,10 +85,30 @@ def probable_same_person(directors: DataFrame, writers: DataFrame, episodes: Dat
 
     # Of two names of one length, each is the shorter one once.
     once = (F.col("person_id") < F.col("other_id")) | ((F.col("shorter") < F.col("longer")) & (F.col("person_id") != F.col("other_id")))
-    edits = F.levenshtein("name", "other_name").cast("long")
-    met = (left.join(right, ["series_id", "shorter", "longer", "piece", "text"])
-           .where(once & F.coalesce(F.col("born") == F.col("other_born"), F.lit(True)))
-           .withColumn("edits", edits).where(CHARACTERS * F.col("edits") <= EDITS * F.col("longer")))
+    return _alike(left.join(right, ["series_id", "shorter", "longer", "piece", "text"]).where(once))
+
+
+def probable_same_person(directors: DataFrame, writers: DataFrame, episodes: DataFrame,
+                         name_basics: DataFrame) -> DataFrame:
+    """Pairs of different people who share a series, and whose names and birth years allow that they are one.
+
+    Names are compared by :func:`compared_name`; 20 times the edits between them
+    may be 3 times the length of the longer one.  An unknown birth year fits any
+    other.  People without a name are left out.  Where an id has several names, the
+    closest ones count.
+
+    Returns person_id (the smaller id), other_id, edits and shared_series.
+    """
+    names = name_basics.select(F.col("nconst").alias("person_id"), compared_name(F.col("primaryName")).alias("name"),
+                               F.col("birthYear").alias("born")).where("name <> ''").distinct()
+    known = (series_people(directors, writers, episodes).join(names, "person_id")
+             .withColumn("length", F.char_length("name").cast("long")))
+    known = materialize(known, scratch_location(directors.sparkSession, "series-names"))
+    crowded = materialize(known.groupBy("series_id").count().where(F.col("count") > FEW).select("series_id"),
+                          scratch_location(directors.sparkSession, "crowded-series"))
+    met = (_in_small_series(known.join(crowded, "series_id", "left_anti"))
+           .unionByName(_in_crowded_series(known.join(crowded, "series_id", "left_semi"))))
+
     per_series = met.groupBy(F.least("person_id", "other_id").alias("person_id"),
                              F.greatest("person_id", "other_id").alias("other_id"), "series_id").agg(F.min("edits").alias("edits"))
     return per_series.groupBy("person_id", "other_id").agg(F.min("edits").alias("edits"), F.count("*").alias("shared_series"))

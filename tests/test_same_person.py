@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from episodic.operators import same_person
 from episodic.operators.same_person import probable_same_person
 from episodic.plans.stages import derive_stages
 from episodic.sources.schemas import NAME_BASICS
@@ -89,3 +90,14 @@ def test_whole_catalogue(spark, data_dir, size):
     people = dumps.name_basics.select("nconst", "primaryName", "birthYear").collect()
     found = {tuple(r) for r in probable_same_person(s.directors, s.writers, s.episodes, dumps.name_basics).collect()}
     assert found == all_pairs([tuple(r) for r in credits], [tuple(r) for r in people])
+
+
+def test_small_and_crowded_series_find_the_same_pairs(spark):
+    """Both ways of comparing, on names made up for the test."""
+    draw = random.Random(4)
+    names = ["".join(draw.choices("ab", k=draw.randint(3, 30))) for _ in range(150)]
+    known = spark.createDataFrame([("tt1", f"nm{i}", name, draw.choice([None, 1950, 1960]), len(name)) for i, name in enumerate(names)],
+                                  "series_id string, person_id string, name string, born long, length long")
+    small, crowded = ({(frozenset((row.person_id, row.other_id)), row.edits) for row in find(known).collect()}
+                      for find in (same_person._in_small_series, same_person._in_crowded_series))
+    assert small and small == crowded
