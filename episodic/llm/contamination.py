@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from episodic.llm.common import NOT_A_WORD, stored
+from episodic.llm.common import NOT_A_WORD, probably_wanted, stored
 
 SHINGLE = 5
 BLOCKS, BLOCK_BITS = 8, 8
@@ -93,8 +93,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
                     .groupBy("doc_id").agg(F.collect_set(F.struct("start", "length", "item_id")).alias("starts")),
                     "contamination-windows")
 
-    # Stored, so that only the texts with a window are cut into words again.
-    marked = stored(docs.select("doc_id", "text").join(starts, "doc_id"), "contamination-texts")
+    # Stored, so that only the texts with a window are cut into words again.  The others stay out of the join's shuffle.
+    marked = stored(probably_wanted(docs.select("doc_id", "text"), starts).join(starts, "doc_id"), "contamination-texts")
     windows = (marked.select("doc_id", "starts", _words(F.col("text")).alias("words"))
                .select("doc_id", F.inline(F.expr(
                    "transform(filter(starts, at -> at.start + 5 <= size(words)), at -> struct(at.start AS start, at.item_id AS item_id, "

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from episodic.llm.common import TextFunction, map_texts, stored
+from episodic.llm.common import TextFunction, map_texts, probably_wanted, stored
 from episodic.llm.graph import components
 
 SHINGLE = 5
@@ -18,7 +18,6 @@ HASHES = BANDS * ROWS
 BATCH = 32  # signature positions compared at a time
 MISS = 1e-6  # chance of dropping a pair that belongs together
 BLOCK = 2_000_000  # shingles that one task compares at a time
-FILTER_BITS = 1 << 25  # places in the bitmap of documents to read again
 
 _random = np.random.default_rng(11)
 FACTORS = _random.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -148,20 +147,6 @@ def link_the_rest(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def probably_wanted(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``wanted``, and few others.
-
-    A bitmap of hashed ids goes to every task, so the other texts stay out of
-    the exact join that follows.  However many ids there are, it has at most
-    half a million words of 64 bits.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return (docs.withColumn("word", word).join(F.broadcast(bitmap), "word")
-            .where(F.col("bits").bitwiseAND(bit) != 0).select(docs.columns))
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicates among ``docs(doc_id, text)``, with integer doc_ids.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from pyspark.sql import SparkSession
 
 from episodic.sources.schemas import NAME_BASICS, TITLE_BASICS, TITLE_CREW, TITLE_EPISODE, TITLE_RATINGS
@@ -52,3 +55,10 @@ def make_dumps(spark: SparkSession, episodes=None, series=None, people=None, ext
         title_crew=spark.createDataFrame(crew if crew is not None else crews, TITLE_CREW),
         name_basics=spark.createDataFrame([(n, name, None, None, None, None) for n, name in people], NAME_BASICS),
     )
+
+
+def plan_of(df):
+    """The physical plan that Spark makes for ``df``, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()

@@ -6,12 +6,15 @@ import textwrap
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from episodic.llm import (contamination, host_reputation, jobs, language, licences, line_quality, mixing, near_duplicates,
                           personal_data, repeated_passages, token_lengths)
+from episodic.llm.common import stored
 from episodic.llm.tagger import Tagger
 from tests.conftest import data_dir, scratch, spark
+from tests.fixtures import plan_of
 from tests.llm import plain
 
 __all__ = ["data_dir", "scratch", "spark"]
@@ -175,6 +178,23 @@ def test_benchmark_items_in_documents(spark, data_dir, odd):
     assert found[1] == (7, 2, 1.0) and set(found) == {1, 3}
 
 
+def test_texts_without_an_item_stay_out_of_the_shuffle(spark, monkeypatch):
+    plans = {}
+
+    def recorded(df, label):
+        plans[label] = plan_of(df)
+        return stored(df, label)
+
+    monkeypatch.setattr(contamination, "stored", recorded)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with very many texts to compare
+    try:
+        docs = spark.createDataFrame([(1, PROSE), (2, "no item here")], "doc_id long, text string")
+        contamination.find_contamination(docs, docs.select(F.col("doc_id").alias("item_id"), "text"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plans["contamination-texts"] and "BroadcastHashJoin" in plans["contamination-texts"]
+
+
 def test_shared_passages(spark):
     passage = " ".join(PROSE.split()[50:150])
     other = " ".join(f"own{n}" for n in range(200))
