@@ -24,6 +24,7 @@ def without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataF
     """
     digest = F.coalesce(F.md5("text"), F.lit(""))
     found = dropped(docs.select(digest.alias("doc_id"), "text")).select(F.col("doc_id").alias("_digest")).distinct()
+    found = stored(found, "dropped")  # Spark then knows its size, and shuffles no texts for a few digests
     return docs.join(found, digest == found["_digest"], "left_anti").select(docs.columns)
 
 
@@ -39,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     number = max(docs.columns, key=len) + "_row"  # no column's name
     rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
-    copies = groups.where("NOT kept").select(F.col("doc_id").alias(number))
+    copies = stored(groups.where("NOT kept").select(F.col("doc_id").alias(number)), "copies")
     return rows.join(copies, number, "left_anti").select(docs.columns)
 
 

@@ -195,6 +195,13 @@ def test_texts_without_an_item_stay_out_of_the_shuffle(spark, monkeypatch):
     assert "SortMergeJoin" in plans["contamination-texts"] and "BroadcastHashJoin" in plans["contamination-texts"]
 
 
+def test_a_few_dropped_texts_move_no_others(spark):
+    docs = spark.range(2_000_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    kept = corpus_pipeline.without(docs, lambda rows: rows.where("text IN ('5', '7')").distinct())
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert kept.count() == 1_999_998
+
+
 def test_shared_passages(spark):
     passage = " ".join(PROSE.split()[50:150])
     other = " ".join(f"own{n}" for n in range(200))
