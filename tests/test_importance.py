@@ -3,9 +3,12 @@ import os
 import numpy as np
 import pytest
 
+from episodic.operators import importance
 from episodic.operators.importance import contributor_importance
 from episodic.plans.stages import derive_stages
+from episodic.sources.stages import materialize
 from episodic.sources.tables import load_dumps
+from tests.fixtures import plan_of
 
 CREDITS = "episode_id string, person_id string"
 
@@ -55,3 +58,16 @@ def test_no_credits(spark):
 def test_whole_catalogue(spark, data_dir, size):
     s = derive_stages(load_dumps(spark, os.path.join(data_dir, size)))
     check(s.directors, s.writers)
+
+
+def test_rounds_move_numbers_instead_of_ids(spark, monkeypatch):
+    plans = []
+
+    def recorded(df, location):
+        plans.append(plan_of(df))
+        return materialize(df, location)
+
+    monkeypatch.setattr(importance, "materialize", recorded)
+    writers = spark.createDataFrame([("e1", "a"), ("e1", "b"), ("e2", "b")], CREDITS)
+    contributor_importance(writers.limit(0), writers)
+    assert "person_id" in plans[0] and "person_id" not in plans[-1] and "episode_id" not in plans[-1]
