@@ -52,6 +52,14 @@ def test_components_match_union_find(spark, data_dir, size):
     assert got == want
 
 
+def test_series_with_few_people_are_counted_exactly(spark):
+    """Their sketches list the people, instead of holding thousands of registers for each series."""
+    credits = spark.range(5000).selectExpr("concat('e', id % 500) AS episode_id", "concat('p', id) AS person_id")
+    episodes = credits.selectExpr("episode_id", "episode_id AS series_id")
+    found = approx_credited_people(credits.limit(0), credits, episodes).groupBy("approx_people").count().collect()
+    assert [tuple(row) for row in found] == [(10, 500)]
+
+
 def test_sketches_within_bounds(spark, data_dir):
     s = derive_stages(load_dumps(spark, os.path.join(data_dir, "sf0.01")))
     exact = (s.directors.unionByName(s.writers)
