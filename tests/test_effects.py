@@ -5,10 +5,11 @@ import os
 import numpy as np
 import pytest
 
+from episodic.operators import effects as operator
 from episodic.operators.effects import contributor_effects
 from episodic.plans.stages import derive_stages
 from episodic.sources.tables import load_dumps
-from tests.fixtures import make_dumps, series_row
+from tests.fixtures import make_dumps, plan_of, series_row
 
 
 def dense_effects(facts, credits, penalty=10.0):
@@ -68,3 +69,23 @@ def test_nothing_to_explain(spark):
     assert effects(alone) == {"d": (1, 0.0), "w": (1, 0.0)}
     unrated = derive_stages(make_dumps(spark, [("a", 1, 1, "unrated", 9, "d", "w")], extra_ratings=[("x", 5.0, 5)]))
     assert effects(unrated) == {}
+
+
+def test_a_step_moves_credits_to_their_season_and_back(spark, monkeypatch):
+    """Everything else that a step joins lies ready by person."""
+    plans, pull = [], operator._pull
+
+    def explained(*args):
+        found = pull(*args)
+        plans.append(plan_of(found))
+        return found
+
+    monkeypatch.setattr(operator, "_pull", explained)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        effects(derive_stages(make_dumps(spark, EPISODES)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(plans) > 2 and all(plan.count("Exchange hashpartitioning") == 2 for plan in plans[1:])
+    assert not [table.name for table in spark.catalog.listTables() if "effects" in table.name]
