@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from episodic.functions.stats import EXACT_MEAN_SQL, exact_sum, has_nan, mean_from_sums, rows
 from episodic.operators.extract import STAGES_CTE
+from episodic.session import scratch_location
+from episodic.sources.stages import materialize
 
 
 def series_people(directors: DataFrame, writers: DataFrame, episodes: DataFrame) -> DataFrame:
@@ -38,11 +40,23 @@ def facts_per_episode(facts: DataFrame) -> DataFrame:
     )
 
 
-def _credit_sums(credits: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys`` (which include series_id and person_id): pairs, rating sum, rated pairs."""
-    paired = credits.join(facts_per_episode(facts), "episode_id")
-    return paired.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"),
-                                     F.sum("_rated").alias("_rated"), F.max("_nan").alias("_nan"))
+def _credit_sums(credits: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Per series and person, from :func:`facts_per_episode`: pairs, rating sum, rated pairs."""
+    paired = credits.join(episodes, "episode_id")
+    return paired.groupBy("series_id", "person_id").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_sum").alias("_sum"), F.sum("_rated").alias("_rated"), F.max("_nan").alias("_nan"))
+
+
+def _sums_by_role(directors: DataFrame, writers: DataFrame, facts: DataFrame) -> DataFrame:
+    """Credit sums of directors and of writers, with their ``role``.
+
+    The episodes' figures are stored and each role is summed on its own.
+    Otherwise Spark does all of it in the same tasks, as everything is joined by
+    episode, and each task needs memory for all the sorting at once.
+    """
+    episodes = materialize(facts_per_episode(facts), scratch_location(facts.sparkSession, "episode-sums"))
+    return (_credit_sums(directors, episodes).withColumn("role", F.lit("director"))
+            .unionByName(_credit_sums(writers, episodes).withColumn("role", F.lit("writer"))))
 
 
 def _mean():
@@ -57,7 +71,7 @@ def person_ratings(credits: DataFrame, facts: DataFrame, people: DataFrame, min_
     one group); ``by="person_id"`` keeps people apart.  A person listed twice
     on an episode counts twice; unresolved ids drop out.
     """
-    sums = _credit_sums(credits, facts, ["series_id", "person_id"])
+    sums = _credit_sums(credits, facts_per_episode(facts))
     named = sums.join(people.select("person_id", "name"), "person_id")
     grouped = named.groupBy("series_id", by).agg(
         F.sum("_rows").alias("episode_count"), F.sum("_sum").alias("_sum"), F.sum("_rated").alias("_rated"),
@@ -82,10 +96,7 @@ def writer_ratings(writers: DataFrame, facts: DataFrame, people: DataFrame, min_
 def person_ratings_by_id(directors: DataFrame, writers: DataFrame, facts: DataFrame, people: DataFrame,
                          min_episodes: int = 3) -> DataFrame:
     """Catalogue-wide credit count, series reach and mean rating per role and person id."""
-    credits = (directors.withColumn("role", F.lit("director"))
-               .unionByName(writers.withColumn("role", F.lit("writer"))))
-    sums = _credit_sums(credits, facts, ["role", "person_id", "series_id"])
-    per_person = sums.groupBy("role", "person_id").agg(
+    per_person = _sums_by_role(directors, writers, facts).groupBy("role", "person_id").agg(
         F.count(F.lit(1)).alias("series_count"), F.sum("_rows").alias("episode_count"),
         F.sum("_sum").alias("_sum"), F.sum("_rated").alias("_rated"), F.max("_nan").alias("_nan"))
     kept = per_person.where(F.col("episode_count") >= F.lit(min_episodes))
@@ -95,8 +106,8 @@ def person_ratings_by_id(directors: DataFrame, writers: DataFrame, facts: DataFr
 
 def person_career(directors: DataFrame, writers: DataFrame, facts: DataFrame, series: DataFrame) -> DataFrame:
     """Each credited person's reach: series, rated credits and span of series start years."""
-    credits = directors.select("episode_id", "person_id").unionByName(writers.select("episode_id", "person_id"))
-    sums = _credit_sums(credits, facts, ["person_id", "series_id"])
+    sums = (_sums_by_role(directors, writers, facts).groupBy("person_id", "series_id")
+            .agg(F.sum("_rows").alias("_rows")))
     years = series.select("series_id", "start_year").groupBy("series_id").agg(
         F.min("start_year").alias("_first"), F.max("start_year").alias("_last"))
     return sums.join(years, "series_id", "left").groupBy("person_id").agg(
