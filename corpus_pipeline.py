@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from episodic.llm import contamination, language, mixing, near_duplicates, personal_data
 from episodic.llm.common import stored
@@ -36,9 +37,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    # Stored, as a row must keep its number.
-    number = max(docs.columns, key=len) + "_row"  # no column's name
-    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    number, rows = "doc_id", docs
+    ids = docs.agg(F.count("*").alias("all"), F.count_distinct("doc_id").alias("different")).first()
+    if ids["all"] != ids["different"] or not isinstance(docs.schema["doc_id"].dataType, LongType):
+        # The ids don't tell the rows apart.  Stored, as a row must keep its number.
+        number = max(docs.columns, key=len) + "_row"  # no column's name
+        rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
     copies = stored(groups.where("NOT kept").select(F.col("doc_id").alias(number)), "copies")
     return rows.join(copies, number, "left_anti").select(docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from episodic.llm.common import stored, word_count
@@ -63,17 +63,20 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_cop
     ``whole_rows`` a struct ``row`` of all columns of ``docs``, which saves
     joining the result to the documents again.
     """
-    kept = [F.struct("*").alias("row")] if whole_rows else []
     uniform = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + F.lit(0.5)) / F.lit(float(1 << 53)))
     weight = F.col("size") / (F.col("size") + F.lit(float(short_text)))
     ratio = uniform / (1 - uniform) / weight
-    sized = stored(
-        docs.select(F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size"), *kept)
-        .withColumn("place", F.when(F.col("size") > 0, ratio / (1 + ratio)) * BUCKETS)
-        .withColumn("bucket", F.least(F.floor("place"), F.lit(BUCKETS - 1)).cast("int"))
-        .withColumn("part", F.least(F.floor((F.col("place") - F.col("bucket")) * BUCKETS), F.lit(BUCKETS - 1))
-                    .cast("int"))
-        .drop("place"), "mix-sizes")
+
+    def ranked(*kept: Column) -> DataFrame:
+        """Each document's size and its place in the order, by bucket and part."""
+        return (docs.select(F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size"), *kept)
+                .withColumn("place", F.when(F.col("size") > 0, ratio / (1 + ratio)) * BUCKETS)
+                .withColumn("bucket", F.least(F.floor("place"), F.lit(BUCKETS - 1)).cast("int"))
+                .withColumn("part", F.least(F.floor((F.col("place") - F.col("bucket")) * BUCKETS), F.lit(BUCKETS - 1))
+                            .cast("int"))
+                .drop("place"))
+
+    sized = stored(ranked(), "mix-sizes")
 
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, max_copies)
@@ -109,6 +112,8 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_cop
                  & (F.col("cut_part").isNull() | (F.col("part") < F.col("cut_part"))
                     | (F.col("part") == F.col("cut_part")) & F.col("last_in")))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce(in_sample, F.lit(False)).cast("int")).otherwise(0)
-    return (same_source(sized, cuts).withColumn("copies", copies)
+    # Whole rows are ranked again as they are read, which saves a stored copy of the texts.
+    documents = ranked(F.struct("*").alias("row")) if whole_rows else sized
+    return (same_source(documents, cuts).withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken"), *(["row"] if whole_rows else [])))
